@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_seconds, floor_to
-from eventide.operators.prefix import bucket_by, running, running_count, running_sum
+from eventide.operators.prefix import bucket_by, running, running_count
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import gap_sessions, sliding_aggregate, tumbling_aggregate, window_bounds
 from eventide.session import work_dir
@@ -86,8 +86,9 @@ def page_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_views_running(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per page-view event in arrival order, the number of views so far."""
-    views = view_events(read_table(spark, base_dir, "user_behavior"))
-    traced = running(views, [], ["seq"], {"pv_so_far": running_count()}, bucket_by(views, "seq"))
+    behavior = read_table(spark, base_dir, "user_behavior")
+    views = view_events(behavior)
+    traced = running(views, [], ["seq"], {"pv_so_far": running_count()}, bucket_by(behavior, "seq"))
     return traced.select("seq", "pv_so_far")
 
 
@@ -116,7 +117,7 @@ def unique_visitors_running(spark: SparkSession, base_dir: str) -> DataFrame:
     views = view_events(behavior, "user_id")
     firsts = page_views_of(behavior, "user_id", "seq").groupBy("user_id").agg(F.min("seq").alias("seq"))
     flagged = views.join(firsts.select("seq", F.lit(1).alias("_first")), "seq", "left")
-    traced = running(flagged, [], ["seq"], {"uv_so_far": running_count("_first")}, bucket_by(flagged, "seq"))
+    traced = running(flagged, [], ["seq"], {"uv_so_far": running_count("_first")}, bucket_by(behavior, "seq"))
     return traced.select("seq", "user_id", "uv_so_far")
 
 
@@ -201,8 +202,9 @@ def hourly_behavior_report(spark: SparkSession, base_dir: str, size: int = HOUR)
 
 def user_sessions(spark: SparkSession, base_dir: str, gap: int = 1800) -> DataFrame:
     """Sessions of each user's activity, split where consecutive events are over 30 minutes apart."""
-    events = once_per_seq(read_table(spark, base_dir, "user_behavior").select("seq", "user_id", "item_id", "behavior", "ts"))
-    sessions = gap_sessions(events, ["user_id"], "ts", F.col("ts") + F.lit(gap), bucket_by(events, "ts"))
+    raw = read_table(spark, base_dir, "user_behavior")
+    events = once_per_seq(raw.select("seq", "user_id", "item_id", "behavior", "ts"))
+    sessions = gap_sessions(events, ["user_id"], "ts", F.col("ts") + F.lit(gap), bucket_by(raw, "ts"))
     out = sessions.groupBy("user_id", "session_no").agg(
         F.min("ts").alias("_start"),
         F.max("ts").alias("_last"),
