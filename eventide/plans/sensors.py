@@ -385,19 +385,25 @@ def late_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 ALARM_SCHEMA = "sensor_id string, anchor_seq long, anchor_ts long, anchor_vc int"
 
 
-def _run_anchors(pdf: pd.DataFrame, hold: int) -> pd.DataFrame:
-    """Alarming anchors of one non-falling run, given the time of the next fall."""
-    pdf = pdf.sort_values(["ts", "seq"], kind="stable")
-    ts = pdf["ts"].to_numpy()
-    nxt = pdf["next_fall_ts"].iloc[0]
+def _alarming_anchors(pdf: pd.DataFrame, hold: int) -> pd.DataFrame:
+    """Alarming anchors of whole runs, given rows sorted by (sensor, run, ts, seq)."""
+    ts = pdf["ts"].to_numpy(dtype="int64")
+    nxt = pdf["next_fall_ts"].to_numpy(dtype="float64", na_value=np.nan)
+    sid = pdf["sensor_id"].to_numpy()
+    run = pdf["_run"].to_numpy()
+    change = np.r_[True, (sid[1:] != sid[:-1]) | (run[1:] != run[:-1])]
+    starts = np.flatnonzero(change)
+    ends = np.r_[starts[1:], len(ts)]
     picked = []
-    i = 0
-    while i < len(ts):
-        deadline = ts[i] + hold
-        j = int(np.searchsorted(ts, deadline, side="right"))
-        if j < len(ts) or pd.isna(nxt) or nxt > deadline:
-            picked.append(i)
-        i = j
+    for lo, hi in zip(starts, ends):
+        seg = ts[lo:hi]
+        i = 0
+        while i < hi - lo:
+            deadline = seg[i] + hold
+            j = int(np.searchsorted(seg, deadline, side="right"))
+            if j < hi - lo or np.isnan(nxt[lo]) or nxt[lo] > deadline:
+                picked.append(lo + i)
+            i = j
     out = pdf.iloc[picked]
     return pd.DataFrame(
         {
@@ -409,18 +415,39 @@ def _run_anchors(pdf: pd.DataFrame, hold: int) -> pd.DataFrame:
     )
 
 
-def level_alarms(readings: DataFrame, hold: int = 5) -> DataFrame:
+def _walk_runs(batches, hold: int):
+    """Walk every run of a partition sorted by (sensor, run, ts, seq).
+
+    A run cut by a batch boundary is carried over to the next batch.
+    """
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = (pdf["sensor_id"] == pdf["sensor_id"].iloc[-1]) & (pdf["_run"] == pdf["_run"].iloc[-1])
+        carry = pdf[last]
+        done = pdf[~last]
+        if len(done):
+            yield _alarming_anchors(done, hold)
+    if carry is not None and len(carry):
+        yield _alarming_anchors(carry.reset_index(drop=True), hold)
+
+
+def level_alarms(readings: DataFrame, hold: int = 5, bucket: Column | None = None) -> DataFrame:
     """Alarm when a sensor's level has not fallen for ``hold`` seconds.
 
     Per sensor in event order, a strict fall starts a new run. Within a run the
     anchors are its first reading and then each first reading past the previous
     anchor's deadline; every anchor alarms except a run's last one when the next
     fall comes at or before its deadline. Falls and runs come from bucketed
-    running aggregates; the deadline chain inside one run is walked by a pandas
-    function per run.
+    running aggregates. The deadline chain is sequential inside a run, so runs
+    are hash-partitioned by (sensor, run), sorted inside each partition, and
+    walked by one pandas pass per partition.
     """
     r = readings.filter(F.col("vc").isNotNull())
-    b = bucket_by(r, "ts")
+    b = bucket if bucket is not None else bucket_by(r, "ts")
     s = running(r, ["sensor_id"], ["ts", "seq"], {"_prev_vc": running_last("vc", inclusive=False)}, b)
     s = s.withColumn("_start", F.when(F.col("_prev_vc").isNull() | (F.col("vc") < F.col("_prev_vc")), F.lit(1)))
     s = running(s, ["sensor_id"], ["ts", "seq"], {"_run": running_count("_start")}, b)
@@ -428,9 +455,12 @@ def level_alarms(readings: DataFrame, hold: int = 5) -> DataFrame:
         F.col("sensor_id").alias("_sid"), (F.col("_run") - 1).alias("_prev_run"), F.col("ts").alias("next_fall_ts")
     )
     runs = s.join(starts, (F.col("sensor_id") == F.col("_sid")) & (F.col("_run") == F.col("_prev_run")), "left")
-    anchors = runs.select("sensor_id", "_run", "seq", "ts", "vc", "next_fall_ts").groupBy("sensor_id", "_run").applyInPandas(
-        lambda pdf: _run_anchors(pdf, hold), ALARM_SCHEMA
+    ordered = (
+        runs.select("sensor_id", "_run", "seq", "ts", "vc", "next_fall_ts")
+        .repartition("sensor_id", "_run")
+        .sortWithinPartitions("sensor_id", "_run", "ts", "seq")
     )
+    anchors = ordered.mapInPandas(lambda it: _walk_runs(it, hold), ALARM_SCHEMA)
     return anchors.select(
         "sensor_id",
         "anchor_seq",
@@ -446,7 +476,7 @@ class AlarmOutputs(NamedTuple):
 
 
 def rising_level_alarm_outputs(spark: SparkSession, base_dir: str, hold: int = 5) -> AlarmOutputs:
-    alarms = level_alarms(readings_of(spark, base_dir), hold)
+    alarms = level_alarms(readings_of(spark, base_dir), hold, _buckets(spark, base_dir, "ts"))
     return AlarmOutputs(alarms, alarms.select("sensor_id", "alarm_time"))
 
 

@@ -42,6 +42,21 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI or plain path as a path of the mounted file system.
+
+    Folder-backed stores and embedded databases write with ordinary file calls,
+    so they need the shared folder mounted on every executor.
+    """
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"{path} is not a mounted folder")
+    return path
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/eventide/{job}/{uuid.uuid4().hex}"

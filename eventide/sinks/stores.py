@@ -1,0 +1,95 @@
+"""Clients of external stores, as the sinks see them.
+
+A sink calls its client once per Spark partition, with a whole batch of
+records. Production deployments pass a client for their key-value store, search
+index or message broker; the folder-backed clients here keep the same calls on a
+shared folder, so a job can be run and checked without those services. Every
+write is an idempotent replace of a named file: a retried task or a replayed
+batch leaves the same content.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import os
+import tempfile
+import urllib.parse
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import Protocol
+
+from eventide.session import local_path
+
+
+class HashClient(Protocol):
+    def hset_many(self, name: str, fields: Iterable[tuple[str, str]]) -> None: ...
+
+
+class ListClient(Protocol):
+    def write_range(self, name: str, first_position: int, values: list[str]) -> None: ...
+
+
+class IndexClient(Protocol):
+    def bulk_upsert(self, index: str, docs: Iterable[tuple[str, str]]) -> None: ...
+
+
+class TopicClient(Protocol):
+    def publish(self, topic: str, batch_id: str, values: list[str]) -> None: ...
+
+
+def _replace(path: str, text: str) -> None:
+    path = local_path(path)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    fd, tmp = tempfile.mkstemp(dir=os.path.dirname(path), prefix=".part-")
+    with os.fdopen(fd, "w", encoding="utf-8") as f:
+        f.write(text)
+    os.replace(tmp, path)
+
+
+def key_file(key: str) -> str:
+    return urllib.parse.quote(key, safe="") or "%00"
+
+
+@dataclass(frozen=True)
+class FolderHashStore:
+    """Hashes as folders: one file per field holding its value (last write wins)."""
+
+    root: str
+
+    def hset_many(self, name: str, fields: Iterable[tuple[str, str]]) -> None:
+        for field, value in fields:
+            _replace(os.path.join(self.root, "hash", key_file(name), key_file(field)), value)
+
+
+@dataclass(frozen=True)
+class FolderListStore:
+    """A list as numbered ranges: one JSON file per range of positions."""
+
+    root: str
+
+    def write_range(self, name: str, first_position: int, values: list[str]) -> None:
+        path = os.path.join(self.root, "list", key_file(name), f"{first_position:020d}.json")
+        _replace(path, json.dumps({"first": first_position, "values": values}))
+
+
+@dataclass(frozen=True)
+class FolderIndexStore:
+    """A search index as a folder with one document file per id (upsert replaces)."""
+
+    root: str
+
+    def bulk_upsert(self, index: str, docs: Iterable[tuple[str, str]]) -> None:
+        for doc_id, document in docs:
+            _replace(os.path.join(self.root, "index", key_file(index), key_file(doc_id)), document)
+
+
+@dataclass(frozen=True)
+class FolderTopicStore:
+    """A topic as a folder of message batches; a batch id names its file, so a replay replaces it."""
+
+    root: str
+
+    def publish(self, topic: str, batch_id: str, values: list[str]) -> None:
+        name = hashlib.sha1(batch_id.encode()).hexdigest()
+        _replace(os.path.join(self.root, "topic", key_file(topic), f"{name}.txt"), "".join(v + "\n" for v in values))
