@@ -255,8 +255,15 @@ def validate_behavior(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def catalog_behavior_table(spark: SparkSession, base_dir: str, database: str = "shop", table: str = "user_behavior") -> DataFrame:
-    """Save the click log as ``database.table`` in the catalog and read it back by name."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    """Save the click log as ``database.table`` in the catalog and read it back by name.
+
+    A database that does not exist yet is created in a fresh folder under the
+    shared checkpoint folder, so a run never collides with files an earlier
+    session left behind in the warehouse.
+    """
+    if not spark.catalog.databaseExists(database):
+        location = f"{work_dir(spark, 'catalog_behavior_table')}/{database}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     events = typed_events(read_table(spark, base_dir, "user_behavior"))
     events.write.mode("overwrite").saveAsTable(f"{database}.{table}")
     previous = spark.catalog.currentDatabase()
