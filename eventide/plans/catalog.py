@@ -2,7 +2,7 @@
 
 A job takes ``(spark, base_dir)``, reads the raw tables under ``base_dir`` and
 returns its result DataFrame. Reference SQL, where a job's answer can be stated
-as a plain query, is kept as ``<job>.sql`` beside the job modules; it is
+as a plain query, is kept as ``<job>.sql`` beside the job's module; it is
 written for DuckDB over views named like the raw tables.
 """
 
@@ -120,10 +120,23 @@ JOBS: dict[str, Job] = {
 }
 
 
+# Stream jobs whose final answer, after the whole input, is the batch job's answer.
+SAME_FINAL_ANSWER = {
+    "click_blacklist_stream": "click_blacklist",
+    "order_status_stream": "order_status",
+    "unique_visitors_stream": "unique_visitors",
+    "word_count_stream": "word_count",
+}
+
+
 def reference_sql(name: str) -> str | None:
     """The reference SQL of job ``name``, or None when its answer has no plain SQL form."""
-    path = resources.files("eventide.plans").joinpath(f"{name}.sql")
-    return path.read_text() if path.is_file() else None
+    name = SAME_FINAL_ANSWER.get(name, name)
+    for package in ("eventide.plans", "eventide.streaming"):
+        path = resources.files(package).joinpath(f"{name}.sql")
+        if path.is_file():
+            return path.read_text()
+    return None
 
 
 def reference_sqls() -> dict[str, str]:

@@ -10,7 +10,7 @@ timers are needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,10 +46,20 @@ class StreamRun:
         return recording.replay(self.spark, rec, table, SCHEMAS[table])
 
 
-def _events(stream: DataFrame, delay: str) -> DataFrame:
-    """Event time and watermark; the end-of-input row moves the watermark and is then dropped."""
+def _events(stream: DataFrame, delay: str, keep: Column | None = None) -> DataFrame:
+    """Rows passing ``keep``, with event time and a watermark ``delay`` behind it.
+
+    The end-of-input row must reach the watermark to close the last windows,
+    so row filters go in ``keep`` (applied before the watermark, never to that
+    row) rather than after this call: the optimizer moves a later filter that
+    does not name the event-time column below the watermark, where it would
+    drop the end-of-input row. For the same reason the row is dropped after
+    the watermark by a condition that names the event-time column.
+    """
+    if keep is not None:
+        stream = stream.filter(F.col(END) | keep)
     timed = stream.withColumn("event_time", epoch_seconds("ts")).withWatermark("event_time", delay)
-    return timed.filter(~F.col(END))
+    return timed.filter(~(F.col(END) & F.col("event_time").isNotNull()))
 
 
 # ---------------------------------------------------------------- word counts
@@ -120,14 +130,12 @@ def _ranked_windows(
 
 def _top_keys_stream(
     spark: SparkSession, base_dir: str, job: str, table: str, keys: list[str], size: int, slide: int, delay: int,
-    n: int | None, select=None, run: StreamRun | None = None,
+    n: int | None, keep: Column | None = None, run: StreamRun | None = None,
 ) -> DataFrame:
     run = run or StreamRun(spark, job)
     rec = run.record(base_dir, [table])
     stream = run.replay(rec, table)
-    events = _events(stream, f"{delay} seconds")
-    if select is not None:
-        events = select(events)
+    events = _events(stream, f"{delay} seconds", keep)
     once = events.dropDuplicates(["seq", "event_time"])
     counts = _open_windows(once, size, slide, delay).groupBy("w", *keys).agg(F.count(F.lit(1)).alias("cnt"))
     _ranked_windows(spark, run, counts, keys, n)
@@ -141,7 +149,7 @@ def hot_items_stream(spark: SparkSession, base_dir: str, run: StreamRun | None =
     """
     out = _top_keys_stream(
         spark, base_dir, "hot_items_stream", "user_behavior", ["item_id"], 3600, 180, 3, 3,
-        select=lambda e: e.filter(F.col("behavior") == "pv"), run=run,
+        keep=F.col("behavior") == "pv", run=run,
     )
     return out.select("window_start", "window_end", "rank", "item_id", "cnt")
 
@@ -188,7 +196,7 @@ def windowed_visitors_stream(spark: SparkSession, base_dir: str, run: StreamRun
     """
     run = run or StreamRun(spark, "windowed_visitors_stream")
     rec = run.record(base_dir, ["user_behavior"])
-    events = _events(run.replay(rec, "user_behavior"), "3 seconds").filter(F.col("behavior") == "pv")
+    events = _events(run.replay(rec, "user_behavior"), "3 seconds", F.col("behavior") == "pv")
     hours = _open_windows(events, 3600, 3600, 3)
     per_user = hours.groupBy("w", "user_id").agg(F.count(F.lit(1)).alias("_views"))
     per_hour = per_user.groupBy("w").agg(F.count(F.lit(1)).alias("uv"))
@@ -326,7 +334,8 @@ def reconcile_within_stream(spark: SparkSession, base_dir: str, run: StreamRun |
     rec = run.record(base_dir, ["order_log", "receipt_log"])
     orders = _drop_late(run.replay(rec, "order_log"), 0)
     receipts = _drop_late(run.replay(rec, "receipt_log"), 0)
-    pays = _events(orders, "1 second").filter((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select(
+    is_pay = (F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != "")
+    pays = _events(orders, "1 second", is_pay).select(
         F.col("tx_id").alias("p_tx"), "order_id", F.col("seq").alias("pay_seq"), F.col("event_time").alias("pay_time")
     )
     rcpts = _events(receipts, "1 second").select(
@@ -399,8 +408,8 @@ def rising_level_alarm_stream(spark: SparkSession, base_dir: str, run: StreamRun
 
     run = run or StreamRun(spark, "rising_level_alarm_stream")
     rec = run.record(base_dir, ["sensor_readings"])
-    rows = _events(_drop_late(run.replay(rec, "sensor_readings"), tolerance), f"{tolerance + 1} seconds")
-    rows = rows.dropDuplicates(["seq", "event_time"]).filter(F.col("vc").isNotNull()).select("sensor_id", "ts", "seq", "vc", "event_time")
+    rows = _events(_drop_late(run.replay(rec, "sensor_readings"), tolerance), f"{tolerance + 1} seconds", F.col("vc").isNotNull())
+    rows = rows.dropDuplicates(["seq", "event_time"]).select("sensor_id", "ts", "seq", "vc", "event_time")
     alarms = rows.groupBy("sensor_id").applyInPandasWithState(
         level_alarm_in_order(hold), "sensor_id string, anchor_seq long, anchor_ts long, anchor_vc int",
         "buffer string, prev_vc int, anchor_seq long, anchor_ts long, anchor_vc int", "append", "EventTimeTimeout",

@@ -14,8 +14,10 @@ and leave Spark's watermark to close windows and drop state.
 
 The last chunk holds one end-of-input row per table (``end_of_input = true``,
 event time at the end of the time range) that moves every watermark past all
-windows and deadlines; a trailing empty chunk gives Spark one more micro-batch
-to emit what that closed. Jobs drop the marker right after their watermark.
+windows and deadlines; trailing empty chunks give Spark further micro-batches
+to emit what that closed, one batch per stage of chained stateful operators
+(a window result feeding a second aggregation or a ranking waits one batch
+per stage). Jobs drop the marker right after their watermark.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ from eventide.session import local_path
 
 # Event time of the end-of-input row: 9999-12-31 23:59:59 UTC in epoch seconds.
 END_OF_TIME = 253402300799
+# Empty micro-batches after the end-of-input row: enough for three chained stateful stages.
+TRAILING_EMPTY_CHUNKS = 3
 END = "end_of_input"
 MAX_BEFORE = "max_ts_before"
 
@@ -129,7 +133,8 @@ def _write_end(spark: SparkSession, df: DataFrame, base: str, chunks: int, seq:
     if "ts" in values:
         values["ts"] = end_ts
     marker = pa.Table.from_pylist([values], schema=schema)
-    for chunk, table in ((chunks, marker), (chunks + 1, schema.empty_table())):
+    trailing = [(chunks + 1 + i, schema.empty_table()) for i in range(TRAILING_EMPTY_CHUNKS)]
+    for chunk, table in [(chunks, marker), *trailing]:
         target = _chunk_file(base, chunk)
         pq.write_table(table, target)
         os.utime(target, (chunk + 1, chunk + 1))
