@@ -107,15 +107,18 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.coalesce(local, carry)
 
 
-def bucket_by(df: DataFrame, column: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
+def bucket_by(df: DataFrame, column: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column | None:
     """Ordered buckets of equal width over ``column``, sized from its range and count.
 
-    Runs one small aggregate (min, max, count) over that column only.
+    Runs one small aggregate (min, max, count) over that column only. Returns
+    None when all rows fit in one bucket: a scan then needs no carry between
+    buckets, and one window per key (or one for the table) holds at most
+    ``rows_per_bucket`` rows.
     """
     lo, hi, n = df.agg(F.min(column), F.max(column), F.count(F.lit(1))).first()
-    if not n or lo is None:
-        return F.lit(0).cast("long")
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
+    if not n or lo is None or n <= rows_per_bucket:
+        return None
+    n_buckets = math.ceil(n / rows_per_bucket)
     width = max(1, math.ceil((hi - lo + 1) / n_buckets))
     return fixed_buckets(column, width, lo)
 
@@ -136,13 +139,13 @@ def running(
     """Add one column per spec: the running aggregate per ``keys`` in ``order``.
 
     ``order`` must be a total order within a key (end it with ``seq``).
-    ``bucket`` must not decrease along ``order`` (see ``bucket_by``); without
-    it each key is scanned by one window, and ``keys`` must not be empty.
+    ``bucket`` must not decrease along ``order`` (see ``bucket_by``). Without
+    it each key (or, with no ``keys``, the whole table) is scanned by one
+    window; pass None only where ``bucket_by`` found that the rows fit in one
+    bucket.
     """
     if bucket is None:
-        if not keys:
-            raise ValueError("a scan over the whole table needs buckets")
-        w = Window.partitionBy(*keys).orderBy(*order)
+        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         for name, spec in specs.items():
             frame = w.rowsBetween(Window.unboundedPreceding, 0 if spec.inclusive else -1)
             df = df.withColumn(name, _LOCAL[spec.kind](spec.value).over(frame))

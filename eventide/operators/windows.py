@@ -51,7 +51,7 @@ def window_bounds(start: Column, size: int, to_time: Callable[[Column], Column]
     ]
 
 
-def sliding_aggregate(
+def sliding_aggregate_by_start(
     df: DataFrame,
     keys: list[str],
     ts: str,
@@ -59,24 +59,46 @@ def sliding_aggregate(
     slide: int,
     pane_aggs: dict[str, Column],
     merge: dict[str, str] | None = None,
-    to_time: Callable[[Column], Column] = epoch_seconds,
+    start_col: str = "_w",
 ) -> DataFrame:
-    """Aggregate ``df`` per key and sliding window, through panes.
+    """Aggregate ``df`` per key and sliding window, through panes; windows are
+    named by their start (``start_col``, in the unit of ``ts``).
 
     ``pane_aggs`` are aggregate expressions evaluated per (key, pane); ``merge``
     says how the pane results of one window are combined (``sum`` by default,
-    or ``max`` / ``min``). Returns keys, ``window_start``, ``window_end`` and one
-    column per aggregate, only for windows holding rows.
+    or ``max`` / ``min``). Pane results are shuffled by window start, so the
+    result is already clustered by window for a ranking per window that
+    follows, and a key with many rows is spread over all its windows.
     """
     merge = merge or {}
     pane = pane_length(size, slide)
     panes = df.groupBy(*keys, floor_to(ts, pane).alias("_pane")).agg(
         *[expr.alias(name) for name, expr in pane_aggs.items()]
     )
-    fanned = panes.select(*keys, F.explode(window_starts_of_pane(F.col("_pane"), size, slide)).alias("_w"), *pane_aggs)
-    merged = fanned.groupBy(*keys, "_w").agg(
+    fanned = panes.select(
+        *keys, F.explode(window_starts_of_pane(F.col("_pane"), size, slide)).alias(start_col), *pane_aggs
+    )
+    return fanned.repartition(start_col).groupBy(start_col, *keys).agg(
         *[getattr(F, merge.get(name, "sum"))(name).alias(name) for name in pane_aggs]
     )
+
+
+def sliding_aggregate(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    size: int,
+    slide: int,
+    pane_aggs: dict[str, Column],
+    merge: dict[str, str] | None = None,
+    to_time: Callable[[Column], Column] = epoch_seconds,
+) -> DataFrame:
+    """Aggregate ``df`` per key and sliding window, through panes.
+
+    Returns keys, ``window_start``, ``window_end`` and one column per
+    aggregate, only for windows holding rows.
+    """
+    merged = sliding_aggregate_by_start(df, keys, ts, size, slide, pane_aggs, merge)
     return merged.select(*keys, *window_bounds(F.col("_w"), size, to_time), *pane_aggs)
 
 

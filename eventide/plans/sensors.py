@@ -43,7 +43,7 @@ def readings_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return once_per_seq(read_table(spark, base_dir, "sensor_readings"))
 
 
-def _buckets(spark: SparkSession, base_dir: str, column: str) -> Column:
+def _buckets(spark: SparkSession, base_dir: str, column: str) -> Column | None:
     """Scan buckets over ``column``, sized from the raw table (a cheap scan of one column)."""
     return bucket_by(read_table(spark, base_dir, "sensor_readings"), column)
 
@@ -147,7 +147,7 @@ def sensor_count_windows(spark: SparkSession, base_dir: str, n: int = 3) -> Data
 
 # ---------------------------------------------------------------- running state in arrival order
 
-def _arrival_scan(r: DataFrame, specs: dict, bucket: Column) -> DataFrame:
+def _arrival_scan(r: DataFrame, specs: dict, bucket: Column | None) -> DataFrame:
     return running(r, ["sensor_id"], ["seq"], specs, bucket)
 
 

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from eventide.functions.time import epoch_seconds, floor_to
 from eventide.operators.prefix import bucket_by, running, running_count
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import gap_sessions, sliding_aggregate, tumbling_aggregate, window_bounds
+from eventide.operators.windows import (
+    gap_sessions,
+    sliding_aggregate,
+    sliding_aggregate_by_start,
+    tumbling_aggregate,
+    window_bounds,
+)
 from eventide.session import work_dir
 from eventide.sources.tables import once_per_seq, read_table
 
@@ -44,13 +50,13 @@ def hot_items_from(
     """Top ``n`` viewed items per sliding window (and per ``keys``), ties to the smaller item.
 
     Filter at the scan, one shuffle to drop copies, a per-pane partial count,
-    the fan-out of pane counts to windows, and a ranking with a partial top-n on
-    the map side.
+    the fan-out of pane counts to windows shuffled by window, and a ranking on
+    the window the counts are already clustered by.
     """
     views = view_events(behavior, "item_id", "ts", *keys)
-    counts = sliding_aggregate(views, [*keys, "item_id"], "ts", size, slide, {"cnt": F.count(F.lit(1))})
-    ranked = top_n(counts, ["window_end", *keys], [F.col("cnt").desc(), F.col("item_id")], n)
-    return ranked.select("window_start", "window_end", *keys, "rank", "item_id", "cnt")
+    counts = sliding_aggregate_by_start(views, [*keys, "item_id"], "ts", size, slide, {"cnt": F.count(F.lit(1))})
+    ranked = top_n(counts, ["_w", *keys], [F.col("cnt").desc(), F.col("item_id")], n)
+    return ranked.select(*window_bounds(F.col("_w"), size), *keys, "rank", "item_id", "cnt")
 
 
 def hot_items(spark: SparkSession, base_dir: str, view: str = "click_log") -> DataFrame:
