@@ -3,8 +3,10 @@
 A recording is a folder per table of chunk files. Chunk ``i`` holds the rows
 whose ``seq`` falls in the ``i``-th of equal ``seq`` ranges, the same ranges for
 every table of the recording, so streams of several tables advance together one
-chunk per micro-batch. Files get modification times in chunk order, which is
-the order Spark's file source takes them in.
+chunk per micro-batch. A chunk is written as a fixed number of files per table
+(more for bigger tables, padded with empty files), each by its own task, and a
+stream takes that many files per micro-batch. Files get modification times in
+chunk order, which is the order Spark's file source takes them in.
 
 Each row carries ``max_ts_before``: the largest event time among rows of its
 table delivered before it (smaller ``seq``). That is the watermark a row meets
@@ -39,6 +41,8 @@ from eventide.session import local_path
 END_OF_TIME = 253402300799
 # Empty micro-batches after the end-of-input row: enough for three chained stateful stages.
 TRAILING_EMPTY_CHUNKS = 3
+# Rows per recorded file; a chunk of a bigger table is split into more files.
+ROWS_PER_FILE = 4_000_000
 END = "end_of_input"
 MAX_BEFORE = "max_ts_before"
 
@@ -47,6 +51,7 @@ MAX_BEFORE = "max_ts_before"
 class Recording:
     folder: str
     chunks: int
+    files_per_chunk: dict[str, int]
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -68,11 +73,12 @@ def record(
     ``ts_millis`` keep ``ts`` in milliseconds and get their marker in
     milliseconds.
     """
-    bounds = [t.agg(F.min("seq"), F.max("seq")).first() for t in tables.values()]
-    lo = min(b[0] for b in bounds if b[0] is not None)
-    hi = max(b[1] for b in bounds if b[1] is not None)
+    bounds = {name: t.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first() for name, t in tables.items()}
+    lo = min(b[0] for b in bounds.values() if b[0] is not None)
+    hi = max(b[1] for b in bounds.values() if b[1] is not None)
     width = max(1, -(-(hi - lo + 1) // chunks))
     stop = chunks if upto_chunk is None else upto_chunk
+    files = {name: max(1, -(-b[2] // (chunks * ROWS_PER_FILE))) for name, b in bounds.items()}
     for name, df in tables.items():
         if "ts" in df.columns:
             once = df.select("seq", "ts").dropDuplicates(["seq"])
@@ -86,36 +92,54 @@ def record(
             .filter(F.col("_chunk") < stop)
             .withColumn(END, F.lit(False))
         )
-        _write_chunks(rows, local_path(f"{folder}/{name}"), stop)
+        _write_chunks(rows, local_path(f"{folder}/{name}"), stop, files[name])
         if stop >= chunks:
             end_ts = END_OF_TIME * 1000 if name in ts_millis else END_OF_TIME
-            _write_end(spark, df, local_path(f"{folder}/{name}"), chunks, hi + 1, end_ts)
-    return Recording(folder, chunks)
+            _write_end(spark, df, local_path(f"{folder}/{name}"), chunks, hi + 1, end_ts, files[name])
+    return Recording(folder, chunks, files)
 
 
-def _chunk_file(base: str, chunk: int) -> str:
-    return os.path.join(base, f"chunk-{chunk:06d}.parquet")
+def _chunk_file(base: str, chunk: int, part: int) -> str:
+    return os.path.join(base, f"chunk-{chunk:06d}-{part:05d}.parquet")
 
 
-def _write_chunks(rows: DataFrame, base: str, stop: int) -> None:
-    """One Parquet file per chunk, written by Spark (one task per chunk) and renamed
-    into place; empty chunks get an empty file so that streams stay aligned."""
+def _place(path: str, chunk: int) -> None:
+    os.utime(path, (chunk + 1, chunk + 1))
+
+
+def _write_chunks(rows: DataFrame, base: str, stop: int, files_per_chunk: int) -> None:
+    """``files_per_chunk`` Parquet files per chunk, written by Spark and renamed into place.
+
+    Rows of a chunk are spread over ``files_per_chunk`` parts by a hash of
+    ``seq``, so every task writes a bounded share of one chunk. A chunk with
+    fewer files (a part with no rows) is padded with empty files, so that each
+    micro-batch, taking ``files_per_chunk`` files, takes exactly one chunk.
+    """
     staging = os.path.join(base, "_staging")
-    rows.repartition("_chunk").write.mode("overwrite").partitionBy("_chunk").parquet(staging)
+    part = F.pmod(F.xxhash64("seq"), F.lit(files_per_chunk))
+    (
+        rows.withColumn("_part", part)
+        .repartition("_chunk", "_part")
+        .drop("_part")
+        .write.mode("overwrite")
+        .partitionBy("_chunk")
+        .parquet(staging)
+    )
     schema = _schema_from(staging)
     for chunk in range(stop):
-        target = _chunk_file(base, chunk)
-        if os.path.exists(target):
+        if os.path.exists(_chunk_file(base, chunk, 0)):
             continue
         part_dir = os.path.join(staging, f"_chunk={chunk}")
-        files = sorted(f for f in os.listdir(part_dir) if f.endswith(".parquet")) if os.path.isdir(part_dir) else []
-        if len(files) > 1:
-            raise RuntimeError(f"chunk {chunk} was written as {len(files)} files")
-        if files:
-            os.replace(os.path.join(part_dir, files[0]), target)
-        else:
-            pq.write_table(schema.empty_table(), target)
-        os.utime(target, (chunk + 1, chunk + 1))
+        written = sorted(f for f in os.listdir(part_dir) if f.endswith(".parquet")) if os.path.isdir(part_dir) else []
+        if len(written) > files_per_chunk:
+            raise RuntimeError(f"chunk {chunk} was written as {len(written)} files, more than {files_per_chunk}")
+        for i in range(files_per_chunk):
+            target = _chunk_file(base, chunk, i)
+            if i < len(written):
+                os.replace(os.path.join(part_dir, written[i]), target)
+            else:
+                pq.write_table(schema.empty_table(), target)
+            _place(target, chunk)
 
 
 def _schema_from(staging: str) -> pa.Schema:
@@ -126,18 +150,19 @@ def _schema_from(staging: str) -> pa.Schema:
     raise ValueError(f"nothing recorded under {staging}")
 
 
-def _write_end(spark: SparkSession, df: DataFrame, base: str, chunks: int, seq: int, end_ts: int) -> None:
-    schema = pq.read_schema(_chunk_file(base, 0))
+def _write_end(spark: SparkSession, df: DataFrame, base: str, chunks: int, seq: int, end_ts: int, files_per_chunk: int) -> None:
+    """The end-of-input chunk (the marker row plus empty files) and the trailing empty chunks."""
+    schema = pq.read_schema(_chunk_file(base, 0, 0))
     values = {f.name: None for f in schema}
     values.update({"seq": seq, END: True})
     if "ts" in values:
         values["ts"] = end_ts
     marker = pa.Table.from_pylist([values], schema=schema)
-    trailing = [(chunks + 1 + i, schema.empty_table()) for i in range(TRAILING_EMPTY_CHUNKS)]
-    for chunk, table in [(chunks, marker), *trailing]:
-        target = _chunk_file(base, chunk)
-        pq.write_table(table, target)
-        os.utime(target, (chunk + 1, chunk + 1))
+    for chunk in range(chunks, chunks + 1 + TRAILING_EMPTY_CHUNKS):
+        for i in range(files_per_chunk):
+            target = _chunk_file(base, chunk, i)
+            pq.write_table(marker if (chunk == chunks and i == 0) else schema.empty_table(), target)
+            _place(target, chunk)
 
 
 def stream_schema(base: T.StructType) -> T.StructType:
@@ -149,6 +174,6 @@ def replay(spark: SparkSession, rec: Recording, table: str, base_schema: T.Struc
     """A streaming DataFrame over one recorded table, ``chunks_per_batch`` chunks per micro-batch."""
     return (
         spark.readStream.schema(stream_schema(base_schema))
-        .option("maxFilesPerTrigger", str(chunks_per_batch))
+        .option("maxFilesPerTrigger", str(chunks_per_batch * rec.files_per_chunk[table]))
         .parquet(rec.path(table))
     )
