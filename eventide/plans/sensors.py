@@ -383,56 +383,166 @@ def late_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rising-level alarm
 
 ALARM_SCHEMA = "sensor_id string, anchor_seq long, anchor_ts long, anchor_vc int"
+_RUN_KEYS = ["sensor_id", "_run"]
+_SEGMENT_KEYS = ["sensor_id", "_run", "_seg"]
 
 
-def _alarming_anchors(pdf: pd.DataFrame, hold: int) -> pd.DataFrame:
-    """Alarming anchors of whole runs, given rows sorted by (sensor, run, ts, seq)."""
-    ts = pdf["ts"].to_numpy(dtype="int64")
-    nxt = pdf["next_fall_ts"].to_numpy(dtype="float64", na_value=np.nan)
-    sid = pdf["sensor_id"].to_numpy()
-    run = pdf["_run"].to_numpy()
-    change = np.r_[True, (sid[1:] != sid[:-1]) | (run[1:] != run[:-1])]
-    starts = np.flatnonzero(change)
-    ends = np.r_[starts[1:], len(ts)]
-    picked = []
-    for lo, hi in zip(starts, ends):
-        seg = ts[lo:hi]
-        i = 0
-        while i < hi - lo:
-            deadline = seg[i] + hold
-            j = int(np.searchsorted(seg, deadline, side="right"))
-            if j < hi - lo or np.isnan(nxt[lo]) or nxt[lo] > deadline:
-                picked.append(lo + i)
-            i = j
-    out = pdf.iloc[picked]
-    return pd.DataFrame(
-        {
-            "sensor_id": out["sensor_id"].to_numpy(),
-            "anchor_seq": out["seq"].to_numpy(dtype="int64"),
-            "anchor_ts": out["ts"].to_numpy(dtype="int64"),
-            "anchor_vc": out["vc"].to_numpy(dtype="int32"),
-        }
-    )
-
+def _complete_slices(batches, keys: list[str]):
+    """Batches of a partition sorted by ``keys``, cut so that no group of equal
+    ``keys`` is split, with the start index of every group.
 
-def _walk_runs(batches, hold: int):
-    """Walk every run of a partition sorted by (sensor, run, ts, seq).
-
-    A run cut by a batch boundary is carried over to the next batch.
+    The last group of a batch is carried into the next one; it is one segment
+    (or one run's summaries), so the carry stays bounded.
     """
     carry = None
     for pdf in batches:
-        if carry is not None and len(carry):
+        if carry is not None:
             pdf = pd.concat([carry, pdf], ignore_index=True)
         if pdf.empty:
             continue
-        last = (pdf["sensor_id"] == pdf["sensor_id"].iloc[-1]) & (pdf["_run"] == pdf["_run"].iloc[-1])
-        carry = pdf[last]
-        done = pdf[~last]
-        if len(done):
-            yield _alarming_anchors(done, hold)
+        starts = _group_starts(pdf, keys)
+        if len(starts) > 1:
+            yield pdf.iloc[: starts[-1]].reset_index(drop=True), starts[:-1]
+        carry = pdf.iloc[starts[-1]:].reset_index(drop=True)
     if carry is not None and len(carry):
-        yield _alarming_anchors(carry.reset_index(drop=True), hold)
+        yield carry, np.array([0])
+
+
+def _group_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    change = np.zeros(len(pdf), dtype=bool)
+    change[0] = True
+    for k in keys:
+        v = pdf[k].to_numpy()
+        change[1:] |= v[1:] != v[:-1]
+    return np.flatnonzero(change)
+
+
+# Times inside a batch are packed with their segment number into one sortable
+# key: segment << _SPAN_BITS | (ts - batch minimum), for spans up to ~1000 years.
+_SPAN_BITS = 35
+
+
+def _packed(ts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Packed keys of ``ts``, each row's segment number, and the time origin."""
+    seg_no = np.zeros(len(ts), dtype="int64")
+    seg_no[starts[1:]] = 1
+    seg_no = np.cumsum(seg_no)
+    origin = int(ts.min()) - 1
+    return (seg_no << _SPAN_BITS) | (ts - origin), seg_no, origin
+
+
+def _next_anchor(packed: np.ndarray, hold: int) -> np.ndarray:
+    """For each reading taken as anchor, the index of the first reading of its
+    segment past its deadline (the segment's end when there is none)."""
+    return np.searchsorted(packed, packed + hold, side="right")
+
+
+def _segment_exits(batches, hold: int):
+    """Per segment, the pending deadline after it for every deadline it may be entered with.
+
+    A segment starts at or after its time bucket, and the anchor pending when it
+    is entered lies in an earlier bucket, so the entering deadline ``d`` is below
+    ``m + hold`` (``m`` the segment's first time); every ``d < m`` acts like
+    ``m - 1``. That leaves ``hold + 1`` entry values.
+    """
+    for pdf, starts in _complete_slices(batches, _SEGMENT_KEYS):
+        ts = pdf["ts"].to_numpy(dtype="int64")
+        n = len(ts)
+        packed, seg_no, origin = _packed(ts, starts)
+        ends = np.r_[starts[1:], n]
+        nxt = _next_anchor(packed, hold).tolist()
+        seg_end = ends[seg_no].tolist()
+        exit_list = (ts + hold).tolist()
+        for i in range(n - 1, -1, -1):
+            if nxt[i] < seg_end[i]:
+                exit_list[i] = exit_list[nxt[i]]
+        exit_from = np.asarray(exit_list, dtype="int64")
+        m = ts[starts]
+        entries = m[:, None] - 1 + np.arange(hold + 1, dtype="int64")[None, :]
+        keys = (np.arange(len(starts), dtype="int64")[:, None] << _SPAN_BITS) | (entries - origin)
+        first = np.searchsorted(packed, keys, side="right")
+        inside = first < ends[:, None]
+        exits = np.where(inside, exit_from[np.minimum(first, n - 1)], entries)
+        yield pd.DataFrame({
+            "sensor_id": pdf["sensor_id"].to_numpy()[starts], "_run": pdf["_run"].to_numpy()[starts],
+            "_seg": pdf["_seg"].to_numpy()[starts], "_m": m, "_exits": list(exits),
+        })
+
+
+def _resolve_entries(batches, hold: int):
+    """Fold each run's segment summaries in time order into the deadline each segment is entered with."""
+    for pdf, starts in _complete_slices(batches, _RUN_KEYS):
+        m = pdf["_m"].to_numpy(dtype="int64")
+        exits = np.stack(pdf["_exits"].to_numpy())
+        n = len(m)
+        entry = np.empty(n, dtype="int64")
+        final = np.empty(n, dtype="int64")
+        ends = np.r_[starts[1:], n]
+        for lo, hi in zip(starts.tolist(), ends.tolist()):
+            deadline = None
+            for j in range(lo, hi):
+                k = 0 if deadline is None else min(max(deadline - (m[j] - 1), 0), hold)
+                entry[j] = m[j] - 1 + k
+                deadline = int(exits[j, k])
+            final[lo:hi] = deadline
+        yield pd.DataFrame({
+            "sensor_id": pdf["sensor_id"].to_numpy(), "_run": pdf["_run"].to_numpy(), "_seg": pdf["_seg"].to_numpy(),
+            "_entry": entry, "_final": final,
+        })
+
+
+def _spread(values: np.ndarray, at: list[int], seg_no: np.ndarray) -> np.ndarray:
+    """Each row gets the value set at the given row of its segment."""
+    per_segment = np.zeros(int(seg_no[-1]) + 1 if len(seg_no) else 0, dtype="int64")
+    per_segment[seg_no[at]] = values[at]
+    return per_segment[seg_no]
+
+
+def _walk_segments(batches, hold: int, whole_runs: bool = False):
+    """Walk every segment from its resolved entry deadline and emit its alarming anchors.
+
+    Every anchor alarms except a run's last one (deadline ``_final``) when the
+    next fall comes at or before that deadline. With ``whole_runs`` every
+    segment is a whole run: it is entered with no pending deadline and its own
+    last anchor is the run's last.
+    """
+    for pdf, starts in _complete_slices(batches, _SEGMENT_KEYS):
+        ts = pdf["ts"].to_numpy(dtype="int64")
+        n = len(ts)
+        packed, seg_no, origin = _packed(ts, starts)
+        ends = np.r_[starts[1:], n]
+        nxt = _next_anchor(packed, hold).tolist()
+        if whole_runs:
+            first = starts
+        else:
+            entry = pdf["_entry"].to_numpy(dtype="int64")[starts]
+            keys = (np.arange(len(starts), dtype="int64") << _SPAN_BITS) | (entry - origin)
+            first = np.searchsorted(packed, keys, side="right")
+        fall = pdf["next_fall_ts"].to_numpy(dtype="float64", na_value=np.nan)
+        picked = []
+        last = []
+        for i, end in zip(first.tolist(), ends.tolist()):
+            while i < end:
+                picked.append(i)
+                i = nxt[i]
+            if whole_runs and picked:
+                last.append(picked[-1])
+        picked = np.asarray(picked, dtype="int64")
+        if whole_runs:
+            final = _spread(ts + hold, last, seg_no)
+        else:
+            final = pdf["_final"].to_numpy(dtype="int64")
+        if len(picked):
+            last_of_run = ts[picked] + hold == final[picked]
+            quiet = ~np.isnan(fall[picked]) & (fall[picked] <= final[picked])
+            picked = picked[~(last_of_run & quiet)]
+        out = pdf.iloc[picked]
+        yield pd.DataFrame({
+            "sensor_id": out["sensor_id"].to_numpy(),
+            "anchor_seq": out["seq"].to_numpy(dtype="int64"),
+            "anchor_ts": out["ts"].to_numpy(dtype="int64"),
+            "anchor_vc": out["vc"].to_numpy(dtype="int32"),
+        })
 
 
 def level_alarms(readings: DataFrame, hold: int = 5, bucket: Column | None = None) -> DataFrame:
@@ -442,9 +552,12 @@ def level_alarms(readings: DataFrame, hold: int = 5, bucket: Column | None = Non
     anchors are its first reading and then each first reading past the previous
     anchor's deadline; every anchor alarms except a run's last one when the next
     fall comes at or before its deadline. Falls and runs come from bucketed
-    running aggregates. The deadline chain is sequential inside a run, so runs
-    are hash-partitioned by (sensor, run), sorted inside each partition, and
-    walked by one pandas pass per partition.
+    running aggregates. The deadline chain is sequential, so a run is cut into
+    segments by time bucket and walked in parallel: each segment first states
+    its outgoing deadline for every possible incoming one, a fold over each
+    run's segment summaries fixes the real incoming deadlines, and each segment
+    is then walked once. No task holds more than one bucket of one sensor, and
+    Python sees sorted partitions, never one call per group.
     """
     r = readings.filter(F.col("vc").isNotNull())
     b = bucket if bucket is not None else bucket_by(r, "ts")
@@ -455,13 +568,31 @@ def level_alarms(readings: DataFrame, hold: int = 5, bucket: Column | None = Non
         F.col("sensor_id").alias("_sid"), (F.col("_run") - 1).alias("_prev_run"), F.col("ts").alias("next_fall_ts")
     )
     runs = s.join(starts, (F.col("sensor_id") == F.col("_sid")) & (F.col("_run") == F.col("_prev_run")), "left")
-    ordered = (
-        runs.select("sensor_id", "_run", "seq", "ts", "vc", "next_fall_ts")
-        .repartition("sensor_id", "_run")
-        .sortWithinPartitions("sensor_id", "_run", "ts", "seq")
+    rows = runs.select(
+        "sensor_id", "_run", "seq", "ts", "vc", "next_fall_ts",
+        (b if b is not None else F.lit(0).cast("long")).alias("_seg"),
+    )
+    ordered = rows.repartition(*_SEGMENT_KEYS).sortWithinPartitions(*_SEGMENT_KEYS, "ts", "seq")
+    if b is None:
+        walked = ordered.mapInPandas(lambda it: _walk_segments(it, hold, whole_runs=True), ALARM_SCHEMA)
+        return _alarm_columns(walked, hold)
+    summaries = ordered.mapInPandas(
+        lambda it: _segment_exits(it, hold), "sensor_id string, _run long, _seg long, _m long, _exits array<long>"
+    )
+    entries = summaries.repartition(*_RUN_KEYS).sortWithinPartitions(*_RUN_KEYS, "_seg").mapInPandas(
+        lambda it: _resolve_entries(it, hold), "sensor_id string, _run long, _seg long, _entry long, _final long"
     )
-    anchors = ordered.mapInPandas(lambda it: _walk_runs(it, hold), ALARM_SCHEMA)
-    return anchors.select(
+    walked = (
+        rows.join(entries, _SEGMENT_KEYS)
+        .repartition(*_SEGMENT_KEYS)
+        .sortWithinPartitions(*_SEGMENT_KEYS, "ts", "seq")
+        .mapInPandas(lambda it: _walk_segments(it, hold), ALARM_SCHEMA)
+    )
+    return _alarm_columns(walked, hold)
+
+
+def _alarm_columns(walked: DataFrame, hold: int) -> DataFrame:
+    return walked.select(
         "sensor_id",
         "anchor_seq",
         epoch_seconds("anchor_ts").alias("anchor_time"),

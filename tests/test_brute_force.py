@@ -117,3 +117,12 @@ def test_rising_level_alarm_stream(spark, table_set):
     d = os.path.join(os.environ["TEST_DATA_DIR"], table_set)
     df = stream_jobs.rising_level_alarm_stream(spark, d)
     assert_same_rows(spark_answer(df), (df.columns, walk_alarms(d, tolerance=3)))
+
+
+@pytest.mark.parametrize("width", [1, 3, 6, 50, 4000])
+def test_rising_level_alarm_any_bucket_width(spark, width):
+    from eventide.operators.prefix import fixed_buckets
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    df = sensors.level_alarms(sensors.readings_of(spark, d), 5, fixed_buckets("ts", width, 0))
+    assert_same_rows(spark_answer(df), (df.columns, walk_alarms(d)))
