@@ -12,13 +12,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with skew
-# splitting, and Arrow for the few pandas-backed steps.
+# splitting, Arrow for the few pandas-backed steps, and streaming state kept in
+# RocksDB (on local disk, checkpointed to the shared folder) instead of the JVM
+# heap, since some jobs keep state per order or user for the whole stream.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
