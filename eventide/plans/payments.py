@@ -113,7 +113,7 @@ def receipts_without_pay(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("seq").alias("receipt_seq"), "tx_id", "pay_channel", epoch_seconds("ts").alias("receipt_time")
     )
     if pay_ids.filter(F.col("tx_id").isNull()).limit(1).count() > 0:
-        return out.limit(0)
+        return out.filter(F.lit(False))
     return out.filter(F.col("tx_id").isNotNull()).join(pay_ids.distinct(), "tx_id", "left_anti").select(*out.columns)
 
 
