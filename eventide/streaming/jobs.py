@@ -10,12 +10,14 @@ timers are needed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.text import space_tokens
-from eventide.functions.time import epoch_seconds
+from eventide.functions.time import ceil_to, epoch_seconds, floor_to
 from eventide.session import work_dir
 from eventide.sources.access_log import parse_access_lines
 from eventide.sources.tables import ACCESS_LOG, SCHEMAS, read_table
@@ -111,6 +113,29 @@ def _open_windows(events: DataFrame, size: int, slide: int, delay: int) -> DataF
     return windowed.filter(~closed)
 
 
+def _window_counts(events: DataFrame, keys: list[str], size: int, slide: int, delay: int) -> DataFrame:
+    """Counts per sliding window and key, through panes, with each row left out of
+    the windows already closed when it arrived.
+
+    A first aggregation counts rows per pane (``gcd(size, slide)`` seconds),
+    key and first window still open for the row; a second one, chained on the
+    pane's event time, fans those pane counts out to their windows. Only
+    pre-aggregated pane rows are copied to windows, not every event.
+    """
+    pane = math.gcd(size, slide)
+    earliest = ceil_to(floor_to("ts", pane) + F.lit(pane - size), slide)
+    still_open = ceil_to(F.col(MAX_BEFORE) - F.lit(delay + size - 1), slide)
+    first_open = F.when(F.col(MAX_BEFORE).isNull(), earliest).otherwise(F.greatest(earliest, still_open))
+    staged = events.withColumn("_open", first_open).filter(F.col("_open") <= floor_to("ts", slide))
+    panes = staged.groupBy(F.window("event_time", f"{pane} seconds").alias("_pw"), "_open", *keys).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    fanned = panes.withColumn("w", F.window(F.window_time("_pw"), f"{size} seconds", f"{slide} seconds")).filter(
+        F.unix_seconds(F.col("w.start")) >= F.col("_open")
+    )
+    return fanned.groupBy("w", *keys).agg(F.sum("_n").alias("cnt"))
+
+
 def _ranked_windows(
     spark: SparkSession, run: StreamRun, counts: DataFrame, keys: list[str], n: int | None
 ) -> None:
@@ -137,7 +162,7 @@ def _top_keys_stream(
     stream = run.replay(rec, table)
     events = _events(stream, f"{delay} seconds", keep)
     once = events.dropDuplicates(["seq", "event_time"])
-    counts = _open_windows(once, size, slide, delay).groupBy("w", *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    counts = _window_counts(once, keys, size, slide, delay)
     _ranked_windows(spark, run, counts, keys, n)
     return read_output(spark, run.output, "ranked").drop("batch_id")
 
@@ -180,9 +205,9 @@ def hot_urls_stream(spark: SparkSession, base_dir: str, run: StreamRun | None =
 
     events = _events(stream, "60 seconds")
     urls = events.filter(F.col("ts").isNotNull()).select(
-        "seq", "event_time", MAX_BEFORE, F.split(F.col("line"), " ", -1).getItem(6).alias("url")
+        "seq", "ts", "event_time", MAX_BEFORE, F.split(F.col("line"), " ", -1).getItem(6).alias("url")
     )
-    counts = _open_windows(urls, 600, 5, 60).groupBy("w", "url").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = _window_counts(urls, ["url"], 600, 5, 60)
     _ranked_windows(spark, StreamRun(spark, "hot_urls_stream", run.base + "/ranking"), counts, ["url"], None)
     out = read_output(spark, run.base + "/ranking/output", "ranked").drop("batch_id")
     return out.select("window_start", "window_end", "rank", "url", "cnt")
