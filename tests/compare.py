@@ -14,7 +14,19 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-from conftest import RAW_TABLES
+RAW_TABLES = [
+    "user_behavior",
+    "ad_click_log",
+    "login_log",
+    "order_log",
+    "receipt_log",
+    "sensor_readings",
+    "access_log",
+    "marketing_events",
+    "control_events",
+    "text_lines",
+    "response_log",
+]
 
 
 def duckdb_answer(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

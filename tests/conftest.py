@@ -8,26 +8,18 @@ repeated keys).
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import time
 
 import pytest
 
-from eventide.session import build_session
-
-RAW_TABLES = [
-    "user_behavior",
-    "ad_click_log",
-    "login_log",
-    "order_log",
-    "receipt_log",
-    "sensor_readings",
-    "access_log",
-    "marketing_events",
-    "control_events",
-    "text_lines",
-]
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+# Spark's Python workers import the library too, wherever the tests are started.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
+from eventide.session import build_session
 
 # Spark hands timestamps to Python in the process's local zone; compare in UTC.
 os.environ["TZ"] = "UTC"
