@@ -40,7 +40,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from two thirds of the labels; the others are marked as held out."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").where(_fold(3) != 1)
-    model = toxicity.train(toxicity.labelled_texts(docs, labels))
+    model = toxicity.trained(docs, labels)
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select(

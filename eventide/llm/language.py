@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm import words as W
+from eventide.llm.fitting import fitted, sampled
 
-#: Most labelled texts that a model is fitted on. They are taken in the order of a hash of their text.
-SAMPLE = 6_000
+#: Labelled texts of each language that a model is fitted on, about, chosen by a hash of their ids.
+SAMPLE = 1_500
 BUCKETS, WIDTH, EPOCHS, BATCH, RATE = 1 << 16, 16, 4, 16, 0.5
 #: Share of texts in known languages that may be called unsure.
 UNSURE = 0.01
@@ -106,21 +107,16 @@ def train(sample: pa.Table, seed: int = 1) -> LanguageModel:
     return model
 
 
-def labelled_sample(rows: DataFrame, label: str, most: int) -> pa.Table:
-    """At most ``most`` rows (text, label) without nulls, the same for the same rows."""
-    rows = rows.select("text", label).dropna()
-    return rows.orderBy(F.xxhash64("text"), label).limit(most).toArrow()
-
-
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The language of each text, by a model trained on the rows (text, lang) of ``labelled``.
+    """The language of each text, by a model trained on the rows (doc_id, text, lang) of ``labelled``.
 
     Returns ``docs`` with ``lang_pred``, ``score`` (its probability) and ``sure``, which is false
     where the probability is lower than for nearly all texts in known languages.
     Texts that are null or have no letter get ``und`` with score 0. Without labelled
     rows every text does.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train(labelled_sample(labelled, "lang", SAMPLE)))
+    sample = sampled(labelled.select("doc_id", "text", "lang").dropna(), "doc_id", SAMPLE, "lang").select("text", "lang")
+    model = docs.sparkSession.sparkContext.broadcast(fitted(sample, train))
     docs = docs.withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,16 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm import words as W
+from eventide.llm.fitting import fitted, sampled
 from eventide.llm.scratch import stored
 
-#: Most labelled texts of either class that the model is fitted on, in the order of a hash of their ids.
-SAMPLE = 2_500
+#: Labelled texts of either class that the model is fitted on, about, chosen by a hash of their ids.
+SAMPLE = 2_000
 BUCKETS = 1 << 18
 #: Bytes of the word beginnings that describe a word, besides the whole word.
-PREFIXES = (3, 4, 5, 6)
-#: Toxic texts that a word needs to be labelled toxic, and how much more frequent it is there than elsewhere.
-SUPPORT, RATIO = 4, 20.0
-STEPS, RATE, DECAY = 60, 0.5, 1e-3
+PREFIXES = (3, 4, 5, 6, 7)
+#: A word is labelled toxic if it is this much more frequent in toxic texts, and if a word that is as frequent in
+#: both kinds would only meet so many toxic texts and no other with this chance.
+RATIO, CHANCE = 20.0, 1e-4
+STEPS, RATE, DECAY = 30, 0.5, 1e-3
 #: Messages are passed along pieces of this many words at once, each after a run-up that settles them.
 PIECE, RUN_UP = 256, 128
 #: Bound on how strongly neighbours pull together. With it, a message forgets its start within the run-up.
@@ -38,11 +40,21 @@ PULL = 3.0
 
 
 def features(words: W.Words) -> np.ndarray:
-    """(word, feature) ids of each word and its beginnings."""
+    """(feature, word) ids of each word and its beginnings."""
     codes = W._BYTE_CODES[words.data]
     ends = [words.ends, *(np.minimum(words.starts + n, words.ends) for n in PREFIXES)]
     ids = [W.mix(W.range_hashes(codes, words.starts, end) + np.uint64(k)) % np.uint64(BUCKETS) for k, end in enumerate(ends)]
-    return np.stack(ids, axis=1).astype(np.int64)
+    return np.stack(ids).astype(np.int32)
+
+
+def _total(weights: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Sum of the weights of each word's features."""
+    return sum(weights[own] for own in ids)
+
+
+def _spread(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Sum over the words that have it, for each feature."""
+    return sum(np.bincount(own, values, BUCKETS) for own in ids)
 
 
 def _messages(gain: np.ndarray, first: np.ndarray, pull: np.ndarray) -> np.ndarray:
@@ -88,7 +100,7 @@ class ToxicityModel:
     scale: np.ndarray  # from (1, surest, number) to the log-odds of a toxic text
 
     def tag(self, words: W.Words) -> np.ndarray:
-        score = self.weights[features(words)].sum(axis=1) + self.bias
+        score = _total(self.weights, features(words)) + self.bias
         return marginals(score, words.first, self.pull)[0]
 
     def summary(self, p: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -104,14 +116,20 @@ def _word_labels(ids: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.nd
     """Whether each word is labelled toxic."""
     times = np.zeros((2, BUCKETS))
     for label, a, b in zip(toxic, first[:-1], first[1:]):
-        times[label, np.unique(ids[a:b])] += 1
+        times[label, np.unique(ids[:, a:b])] += 1
     share = (times + 0.5) / (np.array([[len(toxic) - toxic.sum()], [toxic.sum()]]) + 1)
-    telling = (times[1] >= SUPPORT) & (share[1] >= RATIO * share[0])
-    return telling[ids].any(axis=1) & np.repeat(toxic, np.diff(first)).astype(bool)
+    support = np.log(CHANCE) / np.log(max(toxic.mean(), 1e-3)) if 0 < toxic.mean() < 1 else np.inf
+    telling = (times[1] >= support) & (share[1] >= RATIO * share[0])
+    return telling[ids].any(axis=0) & np.repeat(toxic, np.diff(first)).astype(bool)
 
 
 def train(sample: pa.Table) -> ToxicityModel:
     """Fit the field to the words of labelled texts (text, toxic), then the score to the texts."""
+    words = W.split(sample.column("text").combine_chunks(), W.PLAIN)
+    # Near copies mostly share their smallest shingle. One of them stays, or all words of a copied text would look telling.
+    shingles, at = W.window_hashes(words, words.hashes(), 3, whole_if_short=True)
+    _, own = np.unique(W.per_text(shingles, at, np.minimum), return_index=True)
+    sample = sample.take(pa.array(np.sort(own)))
     toxic = sample.column("toxic").to_numpy().astype(np.int64)
     words = W.split(sample.column("text").combine_chunks(), W.PLAIN)
     ids, first = features(words), words.first
@@ -121,32 +139,27 @@ def train(sample: pa.Table) -> ToxicityModel:
     pair = (2 * tags[:-1] + tags[1:]).astype(int)[~starts[1:-1]]
     seen = np.bincount(pair, minlength=4) / max(len(pair), 1)
     weights, bias, pull = np.zeros(BUCKETS), -4.0, np.zeros(4)
-    # Toxic words are rare: each tag weighs the same in total, and each feature by how often it occurs.
-    force = np.where(tags > 0, 0.5 / max(tags.sum(), 1), 0.5 / max((1 - tags).sum(), 1))
-    often = np.bincount(ids.ravel(), np.repeat(force, ids.shape[1]), BUCKETS) + DECAY / 100
+    # Gradient ascent on the likelihood of the tags; each weight's step is scaled by how many words it describes.
+    often = _spread(np.ones(len(tags)), ids) + 1
     for _ in range(STEPS if tags.any() else 0):
-        p, pairs = marginals(weights[ids].sum(axis=1) + bias, first, np.exp(pull).reshape(2, 2))
-        miss = force * (tags - p)
-        step = np.bincount(ids.ravel(), np.repeat(miss, ids.shape[1]), BUCKETS)
-        weights += RATE * (step / often - DECAY * weights)
-        pull = np.clip(pull + RATE * (seen - pairs.mean(axis=0)) / (seen + 0.01), -PULL / 4, PULL / 4)
+        p, pairs = marginals(_total(weights, ids) + bias, first, np.exp(pull).reshape(2, 2))
+        weights += RATE * (_spread(tags - p, ids) / often - DECAY * weights)
+        pull = np.clip(pull + RATE * (seen - pairs.mean(axis=0)) / (seen + 1e-3), -PULL / 4, PULL / 4)
     model = ToxicityModel(weights.astype(np.float32), bias, np.exp(pull).reshape(2, 2), np.array([-5.0, 0.0, 0.0]))
 
     seen = model.summary(model.tag(words), first)
-    for _ in range(50 if 0 < toxic.sum() < len(toxic) else 0):  # Newton's method for a logistic regression of three numbers
-        p = 1 / (1 + np.exp(-np.clip(seen @ model.scale, -30, 30)))
-        curve = seen.T @ (seen * (p * (1 - p))[:, None]) + 1e-2 * np.eye(3)
-        model.scale = model.scale + np.linalg.solve(curve, seen.T @ (toxic - p) - 1e-2 * model.scale)
+    for _ in range(5000 if 0 < toxic.sum() < len(toxic) else 0):  # a logistic regression of three numbers
+        miss = toxic - 1 / (1 + np.exp(-seen @ model.scale))
+        model.scale = model.scale + 0.02 * (seen.T @ miss / len(toxic) - 1e-3 * model.scale)
     return model
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> pa.Table:
-    """At most ``SAMPLE`` texts of either class with their label, the same for the same rows."""
-    labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1) AND doc_id IS NOT NULL").distinct()
-    chosen = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for k in (0, 1)]
-    chosen = stored(chosen[0].union(chosen[1]), "labels")
-    # A few thousand rows whatever the input, so every task can hold them.
-    return docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").select("text", "toxic").toArrow()
+def trained(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model for the texts of ``docs`` that ``labels`` (doc_id, toxic: 0 or 1) covers; other labels are ignored."""
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)").distinct()
+    chosen = stored(sampled(labels, "doc_id", SAMPLE, "toxic"), "labels")
+    # About 2 * SAMPLE rows whatever the input, so every task can hold them.
+    return fitted(docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("text", "toxic"), train)
 
 
 def _spans(words: W.Words, toxic: np.ndarray) -> pa.Array:
