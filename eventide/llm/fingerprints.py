@@ -82,7 +82,7 @@ def likeness(a: str, b: str) -> Column:
     return 1 - differing_bits(a, b) / BITS
 
 
-def within_radius(queries: DataFrame, known: DataFrame, radius: int = 12, equal: int = 1) -> DataFrame:
+def within_radius(queries: DataFrame, known: DataFrame, radius: int = 3, equal: int = 1) -> DataFrame:
     """Every known fingerprint that differs from a query in at most ``radius`` bits.
 
     Both tables have a column ``fingerprint``; repeated ones are searched once. ``equal``
