@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from eventide.llm import toxicity
 from eventide.llm.contamination import contamination
 from eventide.llm.language import identify_languages
+from eventide.llm.language_model import score_fluency
+from eventide.llm.licences import find_licences
 from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.repeated_passages import without_repeated_passages
@@ -70,3 +72,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials and other random strings in each document."""
     return find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a masked language model of all documents predicts the words of each."""
+    return score_fluency(_table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document states."""
+    return find_licences(_table(spark, tables_dir, "documents"))

@@ -43,22 +43,18 @@ class LanguageModel:
 
 
 def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all runs of four bytes of each text, in which everything but letters counts as a gap."""
+    """Ids of the four bytes from each byte of a text on. All but letters, and what lies behind the end, counts as a gap."""
     words = W.split(texts)
     data = words.data.astype(np.uint32)
     data[(data < ord("a")) | ((data > ord("z")) & (data < 0x80))] = 0x20
-    n = np.maximum(np.diff(words.text_at) - 3, 0)
-    first = np.concatenate([[0], np.cumsum(n)])
-    if not len(data):
-        return np.zeros(0, dtype=np.int64), first
-    runs = data.copy()
+    runs, starts, ends = data.copy(), words.text_at[:-1], words.text_at[1:]
     for step in (1, 2, 3):
-        runs[:-step] = runs[:-step] * np.uint32(0x01000193) ^ data[step:] if step < len(data) else 0
-    ids = (runs * np.uint32(0x9E3779B1)) >> np.uint32(16)
-    inside = np.ones(len(data) + 1, dtype=bool)
-    ends = np.repeat(words.text_at[1:], 3) - np.tile([1, 2, 3], len(n))
-    inside[ends[ends >= np.repeat(words.text_at[:-1], 3)]] = False
-    return ids[inside[:-1]].astype(np.int64), first
+        ahead = np.full(len(data), 0x20, dtype=np.uint32)
+        ahead[:-step] = data[step:]
+        for back in range(1, step + 1):
+            ahead[(ends - back)[ends - back >= starts]] = 0x20
+        runs = runs * np.uint32(0x01000193) ^ ahead
+    return ((runs * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.int64), words.text_at
 
 
 def train(sample: pa.Table, seed: int = 1) -> LanguageModel:
@@ -101,7 +97,7 @@ def train(sample: pa.Table, seed: int = 1) -> LanguageModel:
         z = logits * heat
         return float(np.mean(np.log(np.exp(z - z.max(axis=1, keepdims=True)).sum(axis=1)) + z.max(axis=1) - z[np.arange(len(z)), truth]))
 
-    heat = min(np.geomspace(0.25, 16, 25), key=loss)
+    heat = min(np.geomspace(0.25, 4, 17), key=loss)
     model.scores, model.bias = (model.scores * heat).astype(np.float32), model.bias * heat
     model.least = float(np.quantile(model.probabilities(texts).max(axis=1), UNSURE))
     return model

@@ -118,7 +118,7 @@ def _word_labels(ids: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.nd
     for label, a, b in zip(toxic, first[:-1], first[1:]):
         times[label, np.unique(ids[:, a:b])] += 1
     share = (times + 0.5) / (np.array([[len(toxic) - toxic.sum()], [toxic.sum()]]) + 1)
-    support = np.log(CHANCE) / np.log(max(toxic.mean(), 1e-3)) if 0 < toxic.mean() < 1 else np.inf
+    support = np.log(CHANCE) / np.log(max(toxic.mean(), 1e-3)) if 0 < toxic.sum() < len(toxic) else np.inf
     telling = (times[1] >= support) & (share[1] >= RATIO * share[0])
     return telling[ids].any(axis=0) & np.repeat(toxic, np.diff(first)).astype(bool)
 
