@@ -158,9 +158,9 @@ def without_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     sketch = spark.sparkContext.broadcast(twice)
 
     scan = docs.mapInArrow(_candidates(sketch, size), f"doc_id {id_type}, n_words bigint, kept_sha256 string, text string, windows array<bigint>")
-    scan = stored(scan.withColumn("row", F.monotonically_increasing_id()), "windows")
-    windows = scan.where("doc_id IS NOT NULL").select("row", "doc_id", F.explode("windows").alias("window"))
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = windows.join(first.drop("last"), "window").where("doc_id > first").groupBy("row").agg(F.collect_list("window").alias("repeated"))
-    out = scan.drop("windows").join(repeated, "row", "left").drop("row")
+    scan = stored(scan, "windows")
+    windows = scan.where("doc_id IS NOT NULL").select("doc_id", F.explode("windows").alias("window"))
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"))
+    repeated = windows.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("window").alias("repeated"))
+    out = scan.drop("windows").join(repeated, "doc_id", "left")
     return out.mapInArrow(_without(size), f"doc_id {id_type}, n_words bigint, n_removed bigint, kept_sha256 string")
