@@ -46,7 +46,7 @@ JOBS: dict[str, Job] = {
     "replayable_custom_source": extensions.replayable_custom_source,
     "sensor_ingest_time_sliding": sensors.sensor_ingest_time_sliding,
     "keyed_state_history": sensors.keyed_state_history,
-    "reading_timers": sensors.reading_timers,
+    "reading_timers": stream_jobs.reading_timers,
     "sensor_latest_json": exports.sensor_latest_json,
     "sensor_history_list": exports.sensor_history_list,
     "order_index_upsert": exports.order_index_upsert,

@@ -252,14 +252,7 @@ def reading_counts_over_range(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- timers, switches, routes
-
-def reading_timers(spark: SparkSession, base_dir: str, after: int = 5) -> DataFrame:
-    """Follow-up events ``after`` seconds past each reading, one per (sensor, time)."""
-    r = read_table(spark, base_dir, "sensor_readings")
-    grouped = r.groupBy("sensor_id", (F.col("ts") + F.lit(after)).alias("_fire")).agg(F.count_distinct("seq").alias("readings"))
-    return grouped.select("sensor_id", epoch_seconds("_fire").alias("fire_time"), "readings")
-
+# ---------------------------------------------------------------- switches, routes
 
 def control_switch_of(readings: DataFrame, control: DataFrame, on_value: str = "1") -> DataFrame:
     """Tag each reading by the latest control row delivered before it (an as-of join on ``seq``).

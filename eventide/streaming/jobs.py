@@ -10,8 +10,6 @@ timers are needed.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,26 +29,35 @@ ACCESS_LOG_WITH_TIME = T.StructType(list(ACCESS_LOG.fields) + [T.StructField("ts
 
 
 class StreamRun:
-    """Folders of one run of a streaming job: recording, checkpoint and outputs."""
+    """Folders of one run of a streaming job: recording, checkpoint and outputs.
+
+    The log arrives in ``chunks``, one for each micro-batch.
+    """
 
-    def __init__(self, spark: SparkSession, job: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, job: str, base: str | None = None, chunks: int = CHUNKS):
         self.spark = spark
+        self.chunks = chunks
         self.base = base or work_dir(spark, job)
         self.recording = f"{self.base}/recording"
         self.checkpoint = f"{self.base}/checkpoint"
         self.output = f"{self.base}/output"
 
-    def record(self, base_dir: str, tables: list[str], chunks: int = CHUNKS, upto_chunk: int | None = None, ts_millis=frozenset()):
+    def record(self, base_dir: str, tables: list[str], upto_chunk: int | None = None, ts_millis=frozenset()):
         frames = {t: read_table(self.spark, base_dir, t) for t in tables}
-        return recording.record(self.spark, frames, self.recording, chunks, upto_chunk, ts_millis)
+        return recording.record(self.spark, frames, self.recording, self.chunks, upto_chunk, ts_millis)
 
     def replay(self, rec: recording.Recording, table: str) -> DataFrame:
         return recording.replay(self.spark, rec, table, SCHEMAS[table])
 
 
-def _events(stream: DataFrame, delay: str, keep: Column | None = None) -> DataFrame:
+def _events(stream: DataFrame, delay: str, keep: Column | None = None, never_late: bool = False) -> DataFrame:
     """Rows passing ``keep``, with event time and a watermark ``delay`` behind it.
 
+    ``never_late``: Spark drops rows whose event time is below the watermark. Jobs
+    that count every row, however late, take the largest time delivered so far as
+    event time instead. It never falls, so no row is below the watermark, which
+    still advances as the events' own times do.
+
     The end-of-input row must reach the watermark to close the last windows,
     so row filters go in ``keep`` (applied before the watermark, never to that
     row) rather than after this call: the optimizer moves a later filter that
@@ -60,7 +67,8 @@ def _events(stream: DataFrame, delay: str, keep: Column | None = None) -> DataFr
     """
     if keep is not None:
         stream = stream.filter(F.col(END) | keep)
-    timed = stream.withColumn("event_time", epoch_seconds("ts")).withWatermark("event_time", delay)
+    time = F.greatest("ts", MAX_BEFORE) if never_late else F.col("ts")
+    timed = stream.withColumn("event_time", epoch_seconds(time)).withWatermark("event_time", delay)
     return timed.filter(~(F.col(END) & F.col("event_time").isNotNull()))
 
 
@@ -113,27 +121,31 @@ def _open_windows(events: DataFrame, size: int, slide: int, delay: int) -> DataF
     return windowed.filter(~closed)
 
 
-def _window_counts(events: DataFrame, keys: list[str], size: int, slide: int, delay: int) -> DataFrame:
-    """Counts per sliding window and key, through panes, with each row left out of
-    the windows already closed when it arrived.
+def _window_counts(
+    stream: DataFrame, keys: list[str], size: int, slide: int, delay: int, keep: Column | None = None, copies: bool = True
+) -> DataFrame:
+    """Counts per sliding window and key, with each row left out of the windows already closed when it arrived.
 
-    A first aggregation counts rows per pane (``gcd(size, slide)`` seconds),
-    key and first window still open for the row; a second one, chained on the
-    pane's event time, fans those pane counts out to their windows. Only
-    pre-aggregated pane rows are copied to windows, not every event.
+    Each row is copied to the windows still open for it, and the end of the window
+    is the event time of the copy. A late row then keeps its copies: they lie
+    ahead of the watermark as long as their window is open. ``copies``: deliveries that
+    repeat a ``seq`` count once.
     """
-    pane = math.gcd(size, slide)
-    earliest = ceil_to(floor_to("ts", pane) + F.lit(pane - size), slide)
+    if keep is not None:
+        stream = stream.filter(F.col(END) | keep)
     still_open = ceil_to(F.col(MAX_BEFORE) - F.lit(delay + size - 1), slide)
-    first_open = F.when(F.col(MAX_BEFORE).isNull(), earliest).otherwise(F.greatest(earliest, still_open))
-    staged = events.withColumn("_open", first_open).filter(F.col("_open") <= floor_to("ts", slide))
-    panes = staged.groupBy(F.window("event_time", f"{pane} seconds").alias("_pw"), "_open", *keys).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    fanned = panes.withColumn("w", F.window(F.window_time("_pw"), f"{size} seconds", f"{slide} seconds")).filter(
-        F.unix_seconds(F.col("w.start")) >= F.col("_open")
+    first = F.greatest(ceil_to(F.col("ts") - F.lit(size - 1), slide), still_open)  # a row that comes first meets no watermark
+    starts = F.when(F.col(END), F.array(F.col("ts") - F.lit(size))).when(
+        first <= floor_to("ts", slide), F.sequence(first, floor_to("ts", slide), F.lit(slide).cast("long"))
     )
-    return fanned.groupBy("w", *keys).agg(F.sum("_n").alias("cnt"))
+    fanned = stream.select("seq", END, *keys, F.explode(starts).alias("_start"))
+    fanned = fanned.withColumn("_end", epoch_seconds(F.col("_start") + F.lit(size))).withWatermark("_end", f"{size + delay} seconds")
+    fanned = fanned.filter(~(F.col(END) & F.col("_end").isNotNull()))
+    if copies:
+        fanned = fanned.dropDuplicates(["seq", "_end"])
+    counts = fanned.groupBy("_end", *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    window = F.struct((F.col("_end") - F.expr(f"INTERVAL {size} SECONDS")).alias("start"), F.col("_end").alias("end"))
+    return counts.select(window.alias("w"), *keys, "cnt")
 
 
 def _ranked_windows(
@@ -159,10 +171,7 @@ def _top_keys_stream(
 ) -> DataFrame:
     run = run or StreamRun(spark, job)
     rec = run.record(base_dir, [table])
-    stream = run.replay(rec, table)
-    events = _events(stream, f"{delay} seconds", keep)
-    once = events.dropDuplicates(["seq", "event_time"])
-    counts = _window_counts(once, keys, size, slide, delay)
+    counts = _window_counts(run.replay(rec, table), keys, size, slide, delay, keep)
     _ranked_windows(spark, run, counts, keys, n)
     return read_output(spark, run.output, "ranked").drop("batch_id")
 
@@ -196,18 +205,15 @@ def hot_urls_stream(spark: SparkSession, base_dir: str, run: StreamRun | None =
     run = run or StreamRun(spark, "hot_urls_stream")
     raw = read_table(spark, base_dir, "access_log")
     requests = parse_access_lines(raw).requests.select("seq", F.unix_seconds("event_time").alias("ts"))
-    rec = recording.record(spark, {"access_log": raw.join(requests, "seq", "left")}, run.recording, CHUNKS)
+    rec = recording.record(spark, {"access_log": raw.join(requests, "seq", "left")}, run.recording, run.chunks)
     stream = recording.replay(spark, rec, "access_log", ACCESS_LOG_WITH_TIME)
 
     parsed = parse_access_lines(stream.filter(~F.col(END)).select("seq", "line"))
     quarantine = parsed.quarantine.writeStream.format("parquet").option("path", f"{run.output}/quarantine")
     run_available(quarantine, f"{run.checkpoint}/quarantine")
 
-    events = _events(stream, "60 seconds")
-    urls = events.filter(F.col("ts").isNotNull()).select(
-        "seq", "ts", "event_time", MAX_BEFORE, F.split(F.col("line"), " ", -1).getItem(6).alias("url")
-    )
-    counts = _window_counts(urls, ["url"], 600, 5, 60)
+    urls = stream.filter(F.col("ts").isNotNull()).withColumn("url", F.split(F.col("line"), " ", -1).getItem(6))
+    counts = _window_counts(urls, ["url"], 600, 5, 60, copies=False)
     _ranked_windows(spark, StreamRun(spark, "hot_urls_stream", run.base + "/ranking"), counts, ["url"], None)
     out = read_output(spark, run.base + "/ranking/output", "ranked").drop("batch_id")
     return out.select("window_start", "window_end", "rank", "url", "cnt")
@@ -239,15 +245,15 @@ def behavior_ingest_stream(spark: SparkSession, base_dir: str, run: StreamRun |
     """Stream the click log into an append-only table of typed events, each event once.
 
     Replayed deliveries (same ``seq``) are dropped by de-duplication state
-    that the watermark clears ``dedup_delay`` after an event's time; the file
+    that the watermark clears ``dedup_delay`` after an event's arrival; the file
     sink and the checkpoint make the table exactly-once across restarts. The
     log is delivered in two installments with a stop and restart between them.
     """
     run = run or StreamRun(spark, "behavior_ingest_stream")
-    for upto in (CHUNKS // 2, None):
+    for upto in (run.chunks // 2, None):
         rec = run.record(base_dir, ["user_behavior"], upto_chunk=upto)
-        events = _events(run.replay(rec, "user_behavior"), dedup_delay)
-        once = events.dropDuplicates(["seq", "event_time"]).select(*INGEST_COLUMNS)
+        events = _events(run.replay(rec, "user_behavior"), dedup_delay, never_late=True)
+        once = events.dropDuplicates(["seq", "event_time"]).withColumn("event_time", epoch_seconds("ts")).select(*INGEST_COLUMNS)
         run_available(once.writeStream.format("parquet").option("path", run.output).outputMode("append"), run.checkpoint)
     schema = "seq long, user_id long, item_id long, category_id int, behavior string, event_time timestamp"
     return spark.read.schema(schema).parquet(run.output)
@@ -264,22 +270,22 @@ def _keys_of(key: tuple, names: list[str]) -> dict:
     return dict(zip(names, key))
 
 
-def click_blacklist_stream(spark: SparkSession, base_dir: str, run: StreamRun | None = None, cap: int = 100, delay: str = "1 day") -> DataFrame:
+def click_blacklist_stream(spark: SparkSession, base_dir: str, run: StreamRun | None = None, cap: int = 100, keep_days: int = 30) -> DataFrame:
     """Streaming click cap: a counter per (user, ad, UTC day) in arrival order.
 
     Passing clicks go to the main output and warnings to a side output as they
     occur; all decisions are kept for the final result. A day's counter is
-    dropped by an event-time timeout once the watermark (``delay`` behind the
-    latest click) is past that day.
+    dropped by an event-time timeout ``keep_days`` after that day, so clicks that
+    arrive days late still count on.
     """
     from eventide.streaming.stateful import cap_counter
 
     run = run or StreamRun(spark, "click_blacklist_stream")
     rec = run.record(base_dir, ["ad_click_log"])
-    clicks = _events(run.replay(rec, "ad_click_log"), delay).dropDuplicates(["seq", "event_time"])
+    clicks = _events(run.replay(rec, "ad_click_log"), "1 day", never_late=True).dropDuplicates(["seq", "event_time"])
     keyed = clicks.select("seq", "user_id", "ad_id", "ts", "event_time", (F.col("ts") - F.pmod("ts", F.lit(86400))).alias("day_start"))
     decided = keyed.groupBy("user_id", "ad_id", "day_start").applyInPandasWithState(
-        cap_counter(cap), "seq long, user_id long, ad_id long, day_start long, position long, status string",
+        cap_counter(cap, keep_days), "seq long, user_id long, ad_id long, day_start long, position long, status string",
         "count long", "append", "EventTimeTimeout",
     )
     outputs = {
@@ -303,7 +309,7 @@ def order_status_stream(spark: SparkSession, base_dir: str, run: StreamRun | Non
 
     run = run or StreamRun(spark, "order_status_stream")
     rec = run.record(base_dir, ["order_log"])
-    rows = _events(run.replay(rec, "order_log"), delay).select("order_id", "event_type", "ts", "seq", "event_time")
+    rows = _events(run.replay(rec, "order_log"), delay, never_late=True).select("order_id", "event_type", "ts", "seq", "event_time")
     reports = rows.groupBy("order_id").applyInPandasWithState(
         order_tracker(), "order_id long, status string, create_ts long, pay_ts long, version long",
         "create_ts long, pay_ts long, status string, version long, timer_set boolean", "append", "EventTimeTimeout",
@@ -449,3 +455,23 @@ def rising_level_alarm_stream(spark: SparkSession, base_dir: str, run: StreamRun
         "sensor_id", "anchor_seq", epoch_seconds("anchor_ts").alias("anchor_time"), "anchor_vc",
         epoch_seconds(F.col("anchor_ts") + F.lit(hold)).alias("alarm_time"),
     )
+
+
+def reading_timers(spark: SparkSession, base_dir: str, run: StreamRun | None = None, after: int = 5) -> DataFrame:
+    """Follow-up events ``after`` seconds past each reading, one per sensor and time.
+
+    Every reading sets an event-time timer for its sensor; timers for the same
+    time are one. A timer fires when the watermark passes it. A reading that arrives
+    after that fires at once, and adds to the event it belongs to.
+    """
+    from eventide.streaming.stateful import follow_ups
+
+    run = run or StreamRun(spark, "reading_timers")
+    rec = run.record(base_dir, ["sensor_readings"])
+    rows = _events(run.replay(rec, "sensor_readings"), "1 second", never_late=True).dropDuplicates(["seq", "event_time"])
+    fired = rows.select("sensor_id", "ts", "event_time").groupBy("sensor_id").applyInPandasWithState(
+        follow_ups(after), "sensor_id string, fire_ts long, readings long", "waiting string", "append", "EventTimeTimeout",
+    )
+    run_available(fired.writeStream.outputMode("append").foreachBatch(batch_writer({"fired": lambda b: b}, run.output)), run.checkpoint)
+    out = read_output(spark, run.output, "fired").groupBy("sensor_id", "fire_ts").agg(F.sum("readings").alias("readings"))
+    return out.select("sensor_id", epoch_seconds("fire_ts").alias("fire_time"), "readings")

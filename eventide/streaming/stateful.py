@@ -29,10 +29,10 @@ def _str(v) -> str | None:
     return None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
 
 
-def cap_counter(cap: int):
+def cap_counter(cap: int, keep_days: int):
     """Number a (user, ad, day)'s clicks in arrival order: 1..cap pass, cap + 1 warns, the rest drop.
 
-    The counter is dropped when the watermark passes the end of its day.
+    The counter is dropped when the watermark is ``keep_days`` past the end of its day.
     """
 
     def fn(key, batches, state):
@@ -48,7 +48,7 @@ def cap_counter(cap: int):
         positions = start + np.arange(1, len(rows) + 1, dtype="int64")
         status = np.where(positions <= cap, "pass", np.where(positions == cap + 1, "warn", "drop"))
         state.update((int(positions[-1]),))
-        state.setTimeoutTimestamp(max((int(day_start) + 86400) * 1000, state.getCurrentWatermarkMs() + 1))
+        state.setTimeoutTimestamp(max((int(day_start) + 86400 * (1 + keep_days)) * 1000, state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame({
             "seq": rows["seq"].astype("int64").to_numpy(), "user_id": user_id, "ad_id": ad_id, "day_start": day_start,
             "position": positions, "status": status,
@@ -175,6 +175,30 @@ def create_then_pay(within: int = 900):
     return fn
 
 
+def follow_ups(after: int):
+    """Timers ``after`` seconds past each row; those that the watermark has passed fire with the number of rows that set them."""
+
+    def fn(key, batches, state):
+        (sensor_id,) = key
+        waiting = {int(t): n for t, n in json.loads(state.get[0]).items()} if state.exists else {}
+        rows = _rows(batches)
+        if not rows.empty:
+            for ts, n in rows["ts"].value_counts().items():
+                waiting[int(ts) + after] = waiting.get(int(ts) + after, 0) + int(n)
+        wm = state.getCurrentWatermarkMs()
+        due = sorted(t for t in waiting if t * 1000 <= wm)
+        out = pd.DataFrame({"sensor_id": sensor_id, "fire_ts": due, "readings": [waiting.pop(t) for t in due]})
+        if waiting:
+            state.update((json.dumps(waiting),))
+            state.setTimeoutTimestamp(max(min(waiting) * 1000, wm + 1))
+        else:
+            state.remove()
+        if len(out):
+            yield out
+
+    return fn
+
+
 def _buffer(state, batches, columns: list[str]) -> list[list]:
     buffered = json.loads(state.get[0]) if state.exists and state.get[0] else []
     rows = _rows(batches)
