@@ -66,9 +66,9 @@ def sliding_aggregate_by_start(
 
     ``pane_aggs`` are aggregate expressions evaluated per (key, pane); ``merge``
     says how the pane results of one window are combined (``sum`` by default,
-    or ``max`` / ``min``). Pane results are shuffled by window start, so the
-    result is already clustered by window for a ranking per window that
-    follows, and a key with many rows is spread over all its windows.
+    or ``max`` / ``min``). Pane results are combined before and after a shuffle
+    by window and key, so a busy window is spread over many tasks. A top-n
+    ranking that follows forwards only n rows per window and task.
     """
     merge = merge or {}
     pane = pane_length(size, slide)
@@ -78,7 +78,7 @@ def sliding_aggregate_by_start(
     fanned = panes.select(
         *keys, F.explode(window_starts_of_pane(F.col("_pane"), size, slide)).alias(start_col), *pane_aggs
     )
-    return fanned.repartition(start_col).groupBy(start_col, *keys).agg(
+    return fanned.groupBy(start_col, *keys).agg(
         *[getattr(F, merge.get(name, "sum"))(name).alias(name) for name in pane_aggs]
     )
 

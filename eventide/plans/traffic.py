@@ -49,9 +49,9 @@ def hot_items_from(
 ) -> DataFrame:
     """Top ``n`` viewed items per sliding window (and per ``keys``), ties to the smaller item.
 
-    Filter at the scan, one shuffle to drop copies, a per-pane partial count,
-    the fan-out of pane counts to windows shuffled by window, and a ranking on
-    the window the counts are already clustered by.
+    Filter at the scan, one shuffle to drop copies, a per-pane partial count, the
+    fan-out of pane counts to windows, counted per window and item, and a
+    ranking that sends on the top ``n`` of each task only.
     """
     views = view_events(behavior, "item_id", "ts", *keys)
     counts = sliding_aggregate_by_start(views, [*keys, "item_id"], "ts", size, slide, {"cnt": F.count(F.lit(1))})
