@@ -22,6 +22,7 @@ from eventide.plans import (
     payments,
     security,
     sensors,
+    shopping,
     text,
     traffic,
     weblogs,
@@ -115,6 +116,13 @@ JOBS: dict[str, Job] = {
     "hourly_behavior_report": traffic.hourly_behavior_report,
     "category_hot_items": traffic.category_hot_items,
     "user_sessions": traffic.user_sessions,
+    "order_status_daily": orders.order_status_daily,
+    "channel_stats_windowed": marketing.channel_stats_windowed,
+    "web_traffic_hourly": weblogs.web_traffic_hourly,
+    "purchase_funnel_daily": shopping.purchase_funnel_daily,
+    "user_retention": shopping.user_retention,
+    "items_bought_together": shopping.items_bought_together,
+    "ad_conversions": shopping.ad_conversions,
     "word_count": text.word_count,
     "word_count_stream": stream_jobs.word_count_stream,
 }

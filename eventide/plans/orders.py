@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import epoch_seconds
+from eventide.functions.time import epoch_seconds, utc_day
 from eventide.operators.prefix import bucket_by, running, running_last
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
@@ -50,6 +50,14 @@ def order_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_status_of(read_table(spark, base_dir, "order_log"))
 
 
+def order_status_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of each status per UTC day of their create, or of their pay if there is none."""
+    orders = order_status(spark, base_dir)
+    day = utc_day(F.unix_seconds(F.coalesce("create_time", "pay_time")))
+    kinds = ["paid", "paid_late", "unpaid", "paid_before_create", "pay_without_create"]
+    return orders.groupBy(day.alias("day")).agg(*(F.count_if(F.col("status") == kind).alias(kind) for kind in kinds))
+
+
 def order_timeouts_of(orders: DataFrame, within: int = PAY_TIMEOUT, bucket_source: DataFrame | None = None) -> DataFrame:
     """Each create matched with the first later pay of its order, or timed out.
 

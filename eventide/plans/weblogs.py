@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import sliding_aggregate_by_start, window_bounds
+from eventide.operators.windows import sliding_aggregate_by_start, tumbling_aggregate, window_bounds
 from eventide.sources.access_log import ParsedLog, parse_access_lines
 from eventide.sources.tables import read_table
 
@@ -37,3 +37,22 @@ def url_ranking(requests: DataFrame, size: int = 600, slide: int = 5, n: int | N
 def hot_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """All urls ranked by hits in every 10-minute window sliding by 5 seconds."""
     return url_ranking(parse_access_log(spark, base_dir))
+
+
+def web_traffic_hourly(spark: SparkSession, base_dir: str, size: int = 3600) -> DataFrame:
+    """Requests, errors and bytes sent per UTC hour and path (the url up to its first ``?``).
+
+    A request's answer is the first one delivered. The error rate is that of
+    the requests answered with a status.
+    """
+    requests = parse_access_log(spark, base_dir).select("seq", F.unix_seconds("event_time").alias("t"), F.substring_index("url", "?", 1).alias("path"))
+    answers = read_table(spark, base_dir, "response_log").groupBy(F.col("request_seq").alias("seq")).agg(F.min_by(F.struct("status", "bytes"), "seq").alias("a"))
+    hours = tumbling_aggregate(requests.join(answers, "seq", "left"), ["path"], "t", size, {
+        "requests": F.count(F.lit(1)),
+        "answered": F.count("a.status"),
+        "client_errors": F.count_if(F.col("a.status").between(400, 499)),
+        "server_errors": F.count_if(F.col("a.status").between(500, 599)),
+        "bytes": F.coalesce(F.sum("a.bytes"), F.lit(0)),
+    })
+    rate = F.when(F.col("answered") > 0, (F.col("client_errors") + F.col("server_errors")) / F.col("answered"))
+    return hours.select("window_start", "window_end", "path", "requests", "answered", "client_errors", "server_errors", rate.alias("error_rate"), "bytes")

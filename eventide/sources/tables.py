@@ -83,6 +83,13 @@ TEXT_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+RESPONSE_LOG = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("request_seq", T.LongType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("bytes", T.LongType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "user_behavior": USER_BEHAVIOR,
     "ad_click_log": AD_CLICK_LOG,
@@ -94,6 +101,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "marketing_events": MARKETING_EVENTS,
     "control_events": CONTROL_EVENTS,
     "text_lines": TEXT_LINES,
+    "response_log": RESPONSE_LOG,
 }
 
 
