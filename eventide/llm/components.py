@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventide.llm.scratch import stored
@@ -30,8 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
         star = _with_least(large)
         small = star.where("v <> least").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        links = stored(small.unionByName(star.select("u", F.col("least").alias("v"))).distinct(), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        seen = Observation()
+        links = small.unionByName(star.select("u", F.col("least").alias("v"))).distinct()
+        links = stored(links.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum")), "links")
+        state = seen.get
         if state == before:
             break
         before = state

@@ -117,8 +117,8 @@ def _bitmap(items: DataFrame) -> bytes:
     cell = items.select(F.expr(f"print & {BITMAP_BITS - 1}").alias("cell"))
     byte = cell.groupBy(F.expr("cell div 8").alias("byte")).agg(F.expr("bit_or(shiftleft(1, cast(cell % 8 as int)))").alias("bits"))
     bits = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
-    known = byte.toPandas()  # a row for each byte of the bitmap at most
-    bits[known["byte"].to_numpy(dtype=np.int64)] = known["bits"].to_numpy(dtype=np.uint8)
+    known = byte.toArrow()  # a row for each byte of the bitmap at most
+    bits[known.column("byte").to_numpy()] = known.column("bits").to_numpy()
     return bits.tobytes()
 
 

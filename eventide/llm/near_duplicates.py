@@ -16,10 +16,9 @@ Two rules keep the posting lists short without losing a pair:
 
 A group of copies may hold a large part of the corpus, so a posting list is
 never expanded into all its pairs. Documents with equal sets are one class and
-take part once. The classes of a list are compared with its first class, which
-joins most of those that belong together. Where some are still apart, the members
-are compared in tiles of bounded size, and a tile returns no pairs but one row
-for each member at most.
+take part once. The classes of a list are compared with its first class. If all are like
+it, the list is done. Otherwise its members are compared in tiles of bounded size,
+and a tile returns no pairs but one row for each member at most.
 """
 
 from __future__ import annotations
@@ -190,11 +189,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     heads = postings.groupBy("value").agg(F.min("node").alias("head"))
     members = stored(postings.join(heads, "value").where("node <> head").select("head", "node").distinct(), "members")
     links = stored(_similar(members.toDF("v", "u"), sets, percent, collisions), "links")
-    groups = connected_components(links)
 
-    # Members of a head that are not all in one group yet may still be similar to each other.
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("head").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    # Members that aren't like their head may still be like each other.
+    linked = members.join(links.select(F.col("v").alias("head"), F.col("u").alias("node"), F.lit(1).alias("linked")), ["head", "node"], "left")
+    apart = linked.groupBy("head").agg(F.count("*").alias("n"), F.count("linked").alias("linked")).where("n > linked AND n > 1")
     more = _links_within(members.join(apart.select("head"), "head", "left_semi"), sets, percent)
     groups = connected_components(links.unionByName(more))
 
