@@ -56,13 +56,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The last copy may be cut to the words that its source still lacks. Documents without words aren't in the mix.
     """
-    taken = mix_sources(docs, WEIGHTS, PERCENT).where("taken > 0").select("doc_id", "size", "taken").dropDuplicates(["doc_id"])
+    taken = mix_sources(docs, WEIGHTS, PERCENT).where("taken > 0").dropDuplicates(["doc_id"])
     taken = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     taken = taken.withColumn("words", F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int"))
-    copies = docs.join(taken.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)), F.lit(1), F.col("words")), " ")
-    text = F.when(F.col("words") < F.col("size"), start).otherwise(F.col("text"))
-    return copies.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns, "copy")
+    # As one column, documents can't clash with the names above.
+    copies = docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    start = F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit(WORDS), F.lit(0)), F.lit(1), F.col("words")), " ")
+    text = F.when(F.col("words") < F.col("size"), start).otherwise(F.col("doc.text"))
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType), "copy": F.col("copy")}
+    columns = [c for c in docs.columns if c != "copy"] + ["copy"]
+    return copies.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in columns))
 
 
 STAGES = [

@@ -54,8 +54,10 @@ def fingerprints(docs: DataFrame, *texts: str) -> DataFrame:
     """``docs`` with a column ``<text>_fingerprint`` for each of the named text columns.
 
     Equal texts get equal fingerprints. A null or empty text counts as one without words.
+    Columns of ``docs`` with the new names are replaced.
     """
     names = [f"{name}_fingerprint" for name in texts]
+    docs = docs.drop(*names)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), *(f"`{n}` string" for n in names)])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

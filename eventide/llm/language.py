@@ -109,8 +109,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     Returns ``docs`` with ``lang_pred``, ``score`` (its probability) and ``sure``, which is false
     where the probability is lower than for nearly all texts in known languages.
     Texts that are null or have no letter get ``und`` with score 0. Without labelled
-    rows every text does.
+    rows every text does. Columns of ``docs`` with the new names are replaced.
     """
+    docs = docs.drop("lang_pred", "score", "sure")
     sample = sampled(labelled.select("doc_id", "text", "lang").dropna(), "doc_id", SAMPLE, "lang").select("text", "lang")
     model = docs.sparkSession.sparkContext.broadcast(fitted(sample, train))
     docs = docs.withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))

@@ -133,9 +133,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with ``mark`` in place of every secret of ``text``; secrets that overlap get one mark."""
-    keyed = docs.withColumn("_text_key", F.md5("text"))
-    found = _secrets(keyed, "_text_key").where(F.size("spans") > 0)
-    found = found.dropDuplicates(["_text_key"]).select("_text_key", F.col("spans").alias("_secrets"))
+    keyed = docs.select(F.struct("*").alias("doc"), "text", F.md5("text").alias("key"))
+    found = _secrets(keyed, "key").where(F.size("spans") > 0).dropDuplicates(["key"]).select("key", "spans")
 
     def hide(done: Column, span: Column) -> Column:
         text = F.substring("text", done["at"] + 1, span["start"] - done["at"])
@@ -144,6 +143,6 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         )
 
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    hidden = F.aggregate("_secrets", start, hide, lambda done: F.concat(done["out"], F.substring("text", done["at"] + 1, F.length("text"))))
-    out = keyed.join(found, "_text_key", "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(hidden))
-    return out.select(docs.columns)
+    hidden = F.aggregate("spans", start, hide, lambda done: F.concat(done["out"], F.substring("text", done["at"] + 1, F.length("text"))))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(hidden)
+    return keyed.join(found, "key", "left").select(*((text if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))

@@ -180,8 +180,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with the columns ``toxicity`` (0 to 1) and ``toxic_spans``.
 
     Spans are code points from the start of the text, end exclusive. Null and empty
-    texts have no spans and the lowest score.
+    texts have no spans and the lowest score. Columns of ``docs`` with these names are replaced.
     """
+    docs = docs.drop("toxicity", "toxic_spans")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
