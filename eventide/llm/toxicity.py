@@ -41,7 +41,7 @@ PULL = 3.0
 
 def features(words: W.Words) -> np.ndarray:
     """(feature, word) ids of each word and its beginnings."""
-    codes = W._BYTE_CODES[words.data]
+    codes = W.BYTE_CODES[words.data]
     ends = [words.ends, *(np.minimum(words.starts + n, words.ends) for n in PREFIXES)]
     ids = [W.mix(W.range_hashes(codes, words.starts, end) + np.uint64(k)) % np.uint64(BUCKETS) for k, end in enumerate(ends)]
     return np.stack(ids).astype(np.int32)

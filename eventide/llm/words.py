@@ -31,12 +31,12 @@ PLAIN[0x80:] = True
 for _first, _last in ("09", "AZ", "az"):
     PLAIN[ord(_first):ord(_last) + 1] = True
 
-_AS_IS = np.arange(256, dtype=np.uint8)
 #: Maps A-Z to a-z and leaves every other byte.
-LOWER = _AS_IS.copy()
+LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
-_BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)
+#: A random number for each byte, from which word hashes are made.
+BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
@@ -93,7 +93,7 @@ class Words:
         return np.diff(self.first)
 
     def hashes(self) -> np.ndarray:
-        return range_hashes(_BYTE_CODES[self.data], self.starts, self.ends)
+        return range_hashes(BYTE_CODES[self.data], self.starts, self.ends)
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,15 +126,10 @@ def split(texts: pa.Array, kind: np.ndarray = SPACED, fold: bool = True) -> Word
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows of the batches in slices of about ``SLICE_BYTES`` of text, one row at least."""
     for batch in batches:
-        column = batch.column(text)
-        sizes = column.fill_null("").nbytes if not len(column) else np.diff(_bytes(column)[1])
-        if not len(column):
-            continue
-        ends = np.cumsum(sizes)
+        _, at = _bytes(batch.column(text))
         row = 0
-        while row < len(column):
-            done = ends[row - 1] if row else 0
-            stop = max(row + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        while row < batch.num_rows:
+            stop = max(row + 1, int(np.searchsorted(at, at[row] + SLICE_BYTES, side="right")) - 1)
             yield batch.slice(row, stop - row)
             row = stop
 
