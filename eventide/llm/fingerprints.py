@@ -7,11 +7,15 @@ fingerprints that agree in most bits.
 The search cuts fingerprints into blocks. If two differ in at most ``radius`` bits,
 at least ``blocks - radius`` blocks are equal, so one table for each choice of
 that many blocks, keyed by them, brings every such pair together (Manku et al., 2007).
+Such tables suit a few bits only. Near copies differ in up to about ``NEAR`` of 256 bits;
+they are found through blocks that may differ in a few bits themselves (Norouzi et al., 2012).
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +29,13 @@ from eventide.llm import words as W
 BITS = 256
 #: Consecutive words that make a term.
 TERM = 2
+#: Bits in which near copies differ at most: 19 of 20 pairs with 85 % of their three-word shingles in
+#: common are within 33 bits, while unrelated texts rarely come below 70.
+NEAR = 32
+#: Where the blocks of the search for near copies begin and end. Each has 24 bits at most.
+_EDGES = np.linspace(0, BITS, 12).astype(int)
+#: Queries that a task holds, known fingerprints that it looks up at once, and pairs that it compares at once.
+QUERIES, KNOWN, PAIRS = 1 << 20, 1 << 14, 1 << 20
 
 #: The eight bits of a byte as eight counters of a byte each.
 _LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).copy().view(np.uint64).ravel()
@@ -102,3 +113,84 @@ def within_radius(queries: DataFrame, known: DataFrame, radius: int = 3, equal:
     pairs = posted(queries, "query").join(posted(known, "fingerprint"), "key").where("query <> fingerprint")
     pairs = pairs.withColumn("distance", differing_bits("query", "fingerprint"))
     return pairs.where(F.col("distance") <= radius).select("query", "fingerprint", "distance").distinct()
+
+
+def _unpacked(fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints as four numbers each, and the number that each of their blocks makes."""
+    data = np.frombuffer(bytes.fromhex("".join(fingerprints.to_pylist())), dtype=np.uint8).reshape(-1, BITS // 8)
+    bits = np.unpackbits(data, axis=1)
+    return data.view(np.uint64), np.stack([bits[:, a:b] @ (1 << np.arange(b - a)) for a, b in zip(_EDGES[:-1], _EDGES[1:])])
+
+
+def _pairs(first: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row ``i`` with each of the places ``first[i]`` to ``first[i] + n[i]``, about PAIRS at once."""
+    ends = np.cumsum(n)
+    row = 0
+    while row < len(n):
+        done = ends[row] - n[row]
+        stop = max(row + 1, int(np.searchsorted(ends, done + PAIRS, side="right")))
+        rows = np.repeat(np.arange(row, stop), n[row:stop])
+        yield rows, first[rows] + np.arange(len(rows)) - (ends - n)[rows] + done
+        row = stop
+
+
+def _reached(asked: tuple[np.ndarray, np.ndarray], known: tuple[np.ndarray, np.ndarray], documents: np.ndarray, radius: int) -> np.ndarray:
+    """For each query, the documents of the known fingerprints in reach.
+
+    If two fingerprints differ in at most ``radius`` bits, one of their blocks differs in at most
+    ``radius // blocks``. A pair counts at the first such block.
+    """
+    (queries, query_blocks), (prints, blocks) = asked, known
+    found, flips = np.zeros(len(queries), dtype=np.int64), radius // len(blocks)
+    for k, (own, others) in enumerate(zip(blocks, query_blocks)):
+        order = np.argsort(others, kind="stable")
+        ranked, taken = others[order], np.zeros(1 << 24, dtype=bool)
+        taken[ranked] = True
+        width = range(_EDGES[k + 1] - _EDGES[k])
+        for flipped in (chosen for n in range(flips + 1) for chosen in combinations(width, n)):
+            sought = own ^ sum(1 << bit for bit in flipped)
+            hits = np.flatnonzero(taken[sought])
+            first = np.searchsorted(ranked, sought[hits])
+            for rows, places in _pairs(first, np.searchsorted(ranked, sought[hits], side="right") - first):
+                a, b = hits[rows], order[places]
+                near = np.bitwise_count(prints[a] ^ queries[b]).sum(axis=1) <= radius
+                a, b = a[near], b[near]
+                for before in range(k):
+                    new = np.bitwise_count(blocks[before][a] ^ query_blocks[before][b]) > flips
+                    a, b = a[new], b[new]
+                np.add.at(found, b, documents[a])
+    return found
+
+
+def documents_near(queries: DataFrame, known: DataFrame, radius: int = NEAR) -> DataFrame:
+    """How many documents have a fingerprint that differs from a query in at most ``radius`` bits.
+
+    Both tables have a column ``fingerprint``, ``known`` with a row for each document. Returns
+    ``query`` and ``documents`` for all different queries that reach any. Documents with the
+    query's own fingerprint count too.
+    """
+    spark = known.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    known = known.repartition(tasks, "fingerprint").groupBy("fingerprint").agg(F.count("*").alias("documents"))
+    queries = queries.select("fingerprint").distinct()
+    turns = max(1, -(-queries.count() // QUERIES))
+
+    def search(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names, asked = pickle.loads(shared.value), None
+            for batch in batches:
+                for start in range(0, batch.num_rows, KNOWN):
+                    asked = asked or _unpacked(names)
+                    rows = batch.slice(start, KNOWN)
+                    found = _reached(asked, _unpacked(rows.column("fingerprint")), rows.column("documents").to_numpy(), radius)
+                    at = np.flatnonzero(found)
+                    yield pa.record_batch({"query": names.take(pa.array(at)), "documents": pa.array(found[at])})
+
+        return run
+
+    parts = []
+    for turn in range(turns):
+        own = queries.where(F.pmod(F.xxhash64("fingerprint"), F.lit(turns)) == turn).toArrow().column("fingerprint").combine_chunks()
+        shared = spark.sparkContext.broadcast(pickle.dumps(own))
+        parts.append(known.mapInArrow(search(shared), "query string, documents bigint"))
+    return reduce(DataFrame.unionByName, parts).groupBy("query").agg(F.sum("documents").alias("documents"))

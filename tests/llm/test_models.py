@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from eventide.llm import toxicity
-from eventide.llm.fingerprints import differing_bits, fingerprints, simhash, within_radius
+from eventide.llm.fingerprints import differing_bits, documents_near, fingerprints, simhash, within_radius
 from eventide.llm.language import identify_languages
 from eventide.llm.language_model import score_fluency
 from eventide.llm.licences import find_licences
@@ -120,6 +120,26 @@ def test_fingerprints(spark):
     assert all(r.d == distance(r.fingerprint, r.other) for r in pair.collect())
 
 
+def test_near_copies_are_found(spark):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(40):
+        base = text(rng, "en", 300)
+        copies = [list(base) for _ in range(5)]
+        for words in copies[2:]:
+            for at in rng.sample(range(300), 3):
+                words[at] = "changed"
+        texts += [" ".join(words) for words in copies]
+    prints = simhash(pa.array(texts)).to_pylist()
+    known = spark.createDataFrame([(p,) for p in prints], "fingerprint string")
+    distance = lambda a, b: (int(a, 16) ^ int(b, 16)).bit_count()
+    for radius in (0, 12, 32):
+        found = {r.query: r.documents for r in documents_near(known, known, radius).collect()}
+        assert found == {a: sum(distance(a, b) <= radius for b in prints) for a in prints}
+    near = {r.query: r.documents for r in documents_near(known, known).collect()}
+    assert np.mean([near[p] for p in prints]) > 0.95 * 5
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
