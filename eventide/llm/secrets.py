@@ -2,9 +2,10 @@
 
 Known formats are found by pattern. Other long strings are judged by two models of
 how characters follow each other, one of random strings and one of ordinary
-identifiers. Both are trained on samples from the same texts: what the patterns
-found, and long strings of letters alone. A string is a secret if it is far likelier
-as a random one.
+identifiers. Random strings are what the patterns found, and apart from those, strings
+drawn here from the usual alphabets of keys and tokens: a corpus may hold only one kind.
+Ordinary ones are long strings of letters alone, as they are and joined in the ways of
+names and paths. A string is a secret if it is far likelier as a random one of either sort.
 
 All of it is DataFrame code. The trained models are one table with a number for each
 two ASCII characters, whatever the size of the corpus.
@@ -12,8 +13,10 @@ two ASCII characters, whatever the size of the corpus.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase, digits
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.scratch import stored
@@ -27,6 +30,17 @@ KINDS = {
     "hex": "[0-9a-f]{24,}",
     "random": "[A-Za-z0-9+/_-]{20,}",
 }
+#: Alphabets of keys and tokens: base62, both forms of base64, and one case with digits.
+_BASE62 = ascii_lowercase + ascii_uppercase + digits
+ALPHABETS = [_BASE62, _BASE62 + "+/", _BASE62 + "-_", ascii_lowercase + digits, ascii_uppercase + digits]
+#: Strings drawn from each alphabet, and their length.
+DRAWN, DRAWN_LENGTH = 500, 40
+#: Ordinary strings for texts that have few long ones.
+ORDINARY = [
+    "internationalization", "characteristically", "thequickbrownfoxjumpsoverthelazydog", "packmyboxwithfivedozenliquorjugs", "acknowledgementrequired",
+    "responsibilities", "configurationmanager", "applicationproperties", "Donaudampfschifffahrtsgesellschaft", "Geschwindigkeitsbegrenzung", "anticonstitutionnellement",
+    "electroencefalografista", "defaultmessagehandler", "downloadexpirationperiod", "knowledgeworkflowquery", "maximumbufferlength",
+]
 #: Characters that an assigned value needs.
 LEAST_VALUE = 6
 #: Natural logarithm of how much likelier a string must be as a random one.
@@ -60,6 +74,29 @@ def _pairs(value: str) -> Column:
     return F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1), lambda a, b: a * 128 + b)
 
 
+def _drawn(spark: SparkSession) -> DataFrame:
+    """Random strings over each of the alphabets, always the same."""
+    def draw(k: int, alphabet: str) -> Column:
+        letters = F.array(*map(F.lit, alphabet))
+        places = F.sequence(F.lit(1), F.lit(DRAWN_LENGTH))
+        return F.array_join(F.transform(places, lambda i: F.get(letters, F.pmod(F.xxhash64("id", i, F.lit(k)), F.lit(len(alphabet))).cast("int"))), "")
+
+    drawn = F.array(*(draw(k, alphabet) for k, alphabet in enumerate(ALPHABETS)))
+    return spark.range(DRAWN).select(F.explode(drawn).alias("value"), F.lit(True).alias("random"))
+
+
+def _joined(plain: DataFrame) -> DataFrame:
+    """Strings of letters as they are, and their parts joined as in names of code, constants, files and paths."""
+    parts = F.regexp_extract_all("value", F.lit("[A-Za-z]{1,7}"), F.lit(0))
+    number = lambda part: F.pmod(F.xxhash64("value", part), F.lit(3000)).cast("string")
+    forms = F.array(
+        "value", F.array_join(F.transform(parts, F.initcap), ""), F.upper(F.array_join(parts, "_")), F.array_join(parts, "-"), F.array_join(parts, "/"),
+        F.array_join(F.transform(parts, lambda part: F.concat(part, F.lit("-"), number(part))), "-"),
+        F.array_join(F.transform(parts, lambda part: F.concat(part, number(part))), "_"),
+    )
+    return plain.select(F.explode(forms).alias("value"), F.lit(False).alias("random"))
+
+
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios (random against ordinary) of all two ASCII characters.
 
@@ -78,6 +115,8 @@ def train_ratios(samples: DataFrame) -> list[float]:
             # A character that rarely follows another is judged by how often it occurs at all.
             alone = (seen.sum(axis=0) + SMOOTHING) / (seen.sum() + 128 * SMOOTHING)
             ratios += sign * np.log((seen + BACK_OFF * alone) / (seen.sum(axis=1, keepdims=True) + BACK_OFF))
+    # Rules such as ------ repeat a character; that never speaks for a random string.
+    np.fill_diagonal(ratios, np.minimum(ratios.diagonal(), 0))
     return ratios.ravel().tolist()
 
 
@@ -100,9 +139,11 @@ def _secrets(docs: DataFrame, *keys: str) -> DataFrame:
     spans = stored(_spans(scan).withColumn("value", value).where((F.col("kind") > 0) | (F.length("value") >= LEAST_VALUE)), "spans")
 
     known = spans.where("kind < 3").select("value", F.lit(True).alias("random"))
-    plain = spans.where("kind = 3").where(F.col("value").rlike("^[A-Za-z]+$")).select("value", F.lit(False).alias("random"))
-    ratios = train_ratios(known.union(plain))
-    secret = spans.where((F.col("kind") < 3) | (random_ratio("value", ratios) >= LEAST_RATIO))
+    plain = spans.where("kind = 3").where(F.col("value").rlike("^[A-Za-z]+$")).select("value")
+    spark = docs.sparkSession
+    plain = _joined(plain.union(spark.range(1).select(F.explode(F.array(*map(F.lit, ORDINARY))))))
+    ratio = F.greatest(*(random_ratio("value", train_ratios(random.union(plain))) for random in (known, _drawn(spark))))
+    secret = spans.where((F.col("kind") < 3) | (ratio >= LEAST_RATIO))
 
     lists = secret.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
     lists = lists.withColumn("base", F.filter("spans", lambda s: s["kind"] < 3))
