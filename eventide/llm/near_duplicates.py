@@ -194,7 +194,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     linked = members.join(links.select(F.col("v").alias("head"), F.col("u").alias("node"), F.lit(1).alias("linked")), ["head", "node"], "left")
     apart = linked.groupBy("head").agg(F.count("*").alias("n"), F.count("linked").alias("linked")).where("n > linked AND n > 1")
     more = _links_within(members.join(apart.select("head"), "head", "left_semi"), sets, percent)
-    groups = connected_components(links.unionByName(more))
+    groups = connected_components(stored(links.unionByName(more), "all_links"))
 
     # Documents with equal sets follow their class; those alone in theirs need no look-up.
     found = classes.join(groups, "node", "left").where("members > 1 OR component IS NOT NULL")
