@@ -1,10 +1,12 @@
-"""Corpus jobs over the tables ``documents``, ``labels`` and ``benchmark``.
+"""Corpus jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each job takes ``(spark, tables_dir)`` and applies one operator to a whole table.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,12 @@ from eventide.llm.language_model import score_fluency
 from eventide.llm.licences import find_licences
 from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
+from eventide.llm.packing import packed_sequences
 from eventide.llm.repeated_passages import without_repeated_passages
+from eventide.llm.scratch import stored
 from eventide.llm.secrets import find_secrets
+from eventide.llm.source_divergence import source_divergence
+from eventide.llm.vector_codes import digest, vector_codes
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +88,27 @@ def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that each document states."""
     return find_licences(_table(spark, tables_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of four bytes for each embedding, with its error and that of all embeddings with its label."""
+    codes, books = vector_codes(_table(spark, tables_dir, "embeddings"))
+    codes = stored(codes, "codes")
+    # One row for each label, so that a frequent one is summed before it is shuffled.
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    joined = codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's words differ from those of the other sources in its language, and which ones stand out."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """All documents as token sequences of at most 2048.
+
+    ``tokenizers_dir`` holds the vocabulary ``byte_bpe_50k.tiktoken``; without it the environment variable ``TOKENIZER_DIR`` names the folder.
+    """
+    ranks_file = os.path.join(tokenizers_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packed_sequences(_table(spark, tables_dir, "documents"), ranks_file)
