@@ -28,6 +28,7 @@ from eventide.plans import (
     weblogs,
 )
 from eventide.streaming import jobs as stream_jobs
+from eventide.streaming import live
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -125,6 +126,10 @@ JOBS: dict[str, Job] = {
     "ad_conversions": shopping.ad_conversions,
     "word_count": text.word_count,
     "word_count_stream": stream_jobs.word_count_stream,
+    "page_views_stream": live.page_views_stream,
+    "failing_ips_stream": live.failing_ips_stream,
+    "silent_sensors_stream": live.silent_sensors_stream,
+    "sensor_view_stream": live.sensor_view_stream,
 }
 
 
@@ -134,6 +139,8 @@ SAME_FINAL_ANSWER = {
     "order_status_stream": "order_status",
     "unique_visitors_stream": "unique_visitors",
     "word_count_stream": "word_count",
+    "page_views_stream": "windowed_page_views",
+    "failing_ips_stream": "failing_ips_hourly",
 }
 
 

@@ -42,9 +42,9 @@ class StreamRun:
         self.checkpoint = f"{self.base}/checkpoint"
         self.output = f"{self.base}/output"
 
-    def record(self, base_dir: str, tables: list[str], upto_chunk: int | None = None, ts_millis=frozenset()):
+    def record(self, base_dir: str, tables: list[str], upto_chunk: int | None = None, ts_millis=frozenset(), stamped: bool = True):
         frames = {t: read_table(self.spark, base_dir, t) for t in tables}
-        return recording.record(self.spark, frames, self.recording, self.chunks, upto_chunk, ts_millis)
+        return recording.record(self.spark, frames, self.recording, self.chunks, upto_chunk, ts_millis, stamped)
 
     def replay(self, rec: recording.Recording, table: str) -> DataFrame:
         return recording.replay(self.spark, rec, table, SCHEMAS[table])

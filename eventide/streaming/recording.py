@@ -64,6 +64,7 @@ def record(
     chunks: int = 8,
     upto_chunk: int | None = None,
     ts_millis: frozenset[str] = frozenset(),
+    stamped: bool = True,
 ) -> Recording:
     """Write ``tables`` (each with ``seq`` and ``ts``) as a recording under ``folder``.
 
@@ -71,7 +72,7 @@ def record(
     installments; a later call with the same tables writes the rest, and the
     call that reaches the last chunk adds the end-of-input marker. Tables in
     ``ts_millis`` keep ``ts`` in milliseconds and get their marker in
-    milliseconds.
+    milliseconds. Without ``stamped``, rows don't carry the watermark they meet, for jobs that find it out themselves.
     """
     bounds = {name: t.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first() for name, t in tables.items()}
     lo = min(b[0] for b in bounds.values() if b[0] is not None)
@@ -80,7 +81,7 @@ def record(
     stop = chunks if upto_chunk is None else upto_chunk
     files = {name: max(1, -(-b[2] // (chunks * ROWS_PER_FILE))) for name, b in bounds.items()}
     for name, df in tables.items():
-        if "ts" in df.columns:
+        if stamped and "ts" in df.columns:
             once = df.select("seq", "ts").dropDuplicates(["seq"])
             stamped = with_max_before(once, "ts", "seq", MAX_BEFORE, fixed_buckets("seq", width, lo)).select("seq", MAX_BEFORE)
             with_stamp = df.join(stamped, "seq", "left")
