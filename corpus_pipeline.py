@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import toxicity
 from eventide.llm.contamination import contamination
-from eventide.llm.mixing import WORDS, mix_sources
+from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.scratch import stored
 from eventide.llm.secrets import without_secrets
@@ -52,20 +52,18 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each copy of a document in the mix, numbered by ``copy``.
+    """A row for each copy of a document in the mix, numbered by ``copy``; texts are always whole.
 
-    The last copy may be cut to the words that its source still lacks. Documents without words aren't in the mix.
+    Where a source's target asks for part of a copy, a draw settles whether that copy is in. Documents without words
+    aren't in the mix. Rows that repeat a doc_id, or have none, get as many copies as the first of them.
     """
     taken = mix_sources(docs, WEIGHTS, PERCENT).where("taken > 0").dropDuplicates(["doc_id"])
-    taken = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    taken = taken.withColumn("words", F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("last copy")), F.col("size"))
+    copies = F.floor(F.col("taken") / F.col("size")) + (draw < F.col("taken") % F.col("size")).cast("int")
+    taken = taken.withColumn("copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies.cast("int")))))
     # As one column, documents can't clash with the names above.
-    copies = docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
-    start = F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit(WORDS), F.lit(0)), F.lit(1), F.col("words")), " ")
-    text = F.when(F.col("words") < F.col("size"), start).otherwise(F.col("doc.text"))
-    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType), "copy": F.col("copy")}
-    columns = [c for c in docs.columns if c != "copy"] + ["copy"]
-    return copies.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in columns))
+    mixed = docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    return mixed.select(*(F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != "copy"), "copy")
 
 
 STAGES = [
