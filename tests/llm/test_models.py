@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from eventide.llm import toxicity
+from eventide.llm import language_model, toxicity
 from eventide.llm.fingerprints import differing_bits, documents_near, fingerprints, simhash, within_radius
 from eventide.llm.language import identify_languages
 from eventide.llm.language_model import score_fluency
@@ -146,3 +146,12 @@ def test_empty_tables(spark):
     assert toxicity.score_toxicity(docs, toxicity.trained(docs, labels)).count() == 0
     assert identify_languages(docs, spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
     assert score_fluency(docs).count() == fingerprints(docs, "text").count() == find_licences(docs).count() == 0
+
+
+def test_rare_words_count_by_their_own_frequency(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "AT_HAND", 800)  # the other frequencies are joined
+    docs = spark.createDataFrame([(i, f"river stone a{i} b{i % 500}") for i in range(2000)] + [(5000 + k, "river stone a7 b7") for k in range(2)], "doc_id long, text string")
+    joined = {r.doc_id: r.log_likelihood for r in score_fluency(docs).collect()}
+    monkeypatch.setattr(language_model, "AT_HAND", 1 << 18)
+    at_hand = {r.doc_id: r.log_likelihood for r in score_fluency(docs).collect()}
+    assert joined == pytest.approx(at_hand) and joined[5000] == pytest.approx(joined[5001])
