@@ -102,6 +102,33 @@ def test_licences(spark):
     assert all(found[-1 - k].licence == "none" for k in range(len(ODD)))
 
 
+NOTICES = {
+    "Licensed under the GNU General Public License, version 2.": "GPL-2.0",
+    "Released under the GPLv3": "GPL-3.0",
+    "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+    "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.": "GPL-3.0",
+    "Distributed under the GNU Lesser General Public License v2.1.": "LGPL-2.1",
+    "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+    "Licensed under the Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+    "Released under the BSD 2-Clause License.": "BSD-2-Clause",
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+    "1. Redistributions must keep this notice.\n2. Binaries too.\n3. Names may not be used to endorse or promote products.": "BSD-3-Clause",
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that conditions are met.": "BSD-2-Clause",
+    "This file is subject to the Mozilla Public License, v. 2.0.": "MPL-2.0",
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.": "ISC",
+    "Licensed under the Apache License,\nVersion 2.0": "Apache-2.0",
+    "She had the right to reserve a room and a license to drive.": "none",
+}
+
+
+def test_licences_that_look_alike(spark):
+    rng = random.Random(4)
+    prose = [" ".join(text(rng, "en", 30)) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(prose), *((1000 + k, f"{prose[k]}.\n{notice}\n{prose[k + 50].title()}") for k, notice in enumerate(NOTICES))], "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in find_licences(docs).collect()}
+    assert {notice: found[1000 + k] for k, notice in enumerate(NOTICES)} == NOTICES
+
+
 def test_fingerprints(spark):
     rng = random.Random(5)
     base = text(rng, "en", 2000)
