@@ -27,8 +27,8 @@ from eventide.plans import (
     traffic,
     weblogs,
 )
+from eventide.streaming import arrival, live
 from eventide.streaming import jobs as stream_jobs
-from eventide.streaming import live
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -130,6 +130,9 @@ JOBS: dict[str, Job] = {
     "failing_ips_stream": live.failing_ips_stream,
     "silent_sensors_stream": live.silent_sensors_stream,
     "sensor_view_stream": live.sensor_view_stream,
+    "receipts_with_pays_stream": live.receipts_with_pays_stream,
+    "control_switch_stream": arrival.control_switch_stream,
+    "late_readings_stream": arrival.late_readings_stream,
 }
 
 
@@ -141,6 +144,8 @@ SAME_FINAL_ANSWER = {
     "word_count_stream": "word_count",
     "page_views_stream": "windowed_page_views",
     "failing_ips_stream": "failing_ips_hourly",
+    "control_switch_stream": "control_switch",
+    "late_readings_stream": "late_readings",
 }
 
 

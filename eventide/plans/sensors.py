@@ -309,6 +309,19 @@ class LatenessOutputs(NamedTuple):
     too_late: DataFrame
 
 
+def too_late_output(classified: DataFrame, size: int, delay: int) -> DataFrame:
+    """Readings of class ``too_late`` with their window (by its start ``_w``) and the watermark that they met."""
+    return classified.filter(F.col("_class") == "too_late").select(
+        "seq",
+        "sensor_id",
+        epoch_seconds("ts").alias("ts"),
+        "vc",
+        epoch_seconds("_w").alias("window_start"),
+        epoch_seconds(F.col("_w") + F.lit(size)).alias("window_end"),
+        epoch_seconds(F.col("max_before") - F.lit(delay)).alias("watermark"),
+    )
+
+
 def allowed_lateness_outputs(
     spark: SparkSession, base_dir: str, size: int = 5, delay: int = 3, lateness: int = 2
 ) -> LatenessOutputs:
@@ -351,16 +364,7 @@ def allowed_lateness_outputs(
         "cnt",
         "vc_sum",
     )
-    too_late = s.filter(F.col("_class") == "too_late").select(
-        "seq",
-        "sensor_id",
-        epoch_seconds("ts").alias("ts"),
-        "vc",
-        epoch_seconds("_w").alias("window_start"),
-        epoch_seconds(F.col("_w") + F.lit(size)).alias("window_end"),
-        epoch_seconds(F.col("max_before") - F.lit(delay)).alias("watermark"),
-    )
-    return LatenessOutputs(emissions, too_late)
+    return LatenessOutputs(emissions, too_late_output(s, size, delay))
 
 
 def allowed_lateness_counts(spark: SparkSession, base_dir: str) -> DataFrame:

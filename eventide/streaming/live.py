@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from eventide.functions.time import ceil_to, epoch_seconds, floor_to
 from eventide.streaming.jobs import StreamRun, _events
-from eventide.streaming.processors import FailureCounts, SilenceWatch
+from eventide.streaming.processors import FailureCounts, ReceiptPairs, SilenceWatch
 from eventide.streaming.recording import END
 from eventide.streaming.runner import BATCH, batch_writer, latest_per_key, read_output, run_available
 
@@ -115,6 +115,28 @@ def silent_sensors_stream(spark: SparkSession, base_dir: str, run: StreamRun | N
     return last.select("sensor_id", "last_seq", *times)
 
 
+def receipts_with_pays_stream(spark: SparkSession, base_dir: str, run: StreamRun | None = None, bound: int = 3600, delay: int = 3, keep_days: int = 366) -> DataFrame:
+    """Every receipt with the pays of its transaction id within an hour, or with none: an outer join that late pays correct.
+
+    State is kept per transaction and stretch of ``bound`` seconds, so a transaction id that fills the log is spread over
+    many keys. A pay goes to its own stretch and to both next to it, and so meets every receipt within the bound.
+    """
+    run = run or StreamRun(spark, "receipts_with_pays_stream")
+    recorded = run.record(base_dir, ["order_log", "receipt_log"], stamped=False)
+    is_pay = F.coalesce((F.col("event_type") == "pay") & (F.col("tx_id") != ""), F.lit(False))
+    pays = _events(run.replay(recorded, "order_log"), f"{delay} seconds", is_pay)
+    receipts = _events(run.replay(recorded, "receipt_log"), f"{delay} seconds")
+    own = floor_to("ts", bound)
+    rows = pays.select(
+        "tx_id", F.explode(F.array(own - F.lit(bound), own, own + F.lit(bound))).alias("start"), "seq", "ts", F.lit(True).alias("is_pay"), F.col("order_id").cast("string").alias("detail")
+    ).unionByName(receipts.select("tx_id", own.alias("start"), "seq", "ts", F.lit(False).alias("is_pay"), F.col("pay_channel").alias("detail")))
+    reports = _reports(run, rows, ["tx_id", "start"], ReceiptPairs(bound, bound, keep_days))
+    last = latest_per_key(reports, ["receipt_seq", "pay_seq"], [BATCH]).where("holds")
+    return last.select(
+        "receipt_seq", "tx_id", "pay_channel", epoch_seconds("receipt_ts").alias("receipt_time"), F.col("order_id").cast("long").alias("order_id"), "pay_seq", epoch_seconds("pay_ts").alias("pay_time")
+    )
+
+
 # ---------------------------------------------------------------- views and boards
 
 def sensor_view_stream(spark: SparkSession, base_dir: str, run: StreamRun | None = None, view: str = "sensor") -> DataFrame:

@@ -126,3 +126,70 @@ class SilenceWatch(StatefulProcessor):
         end = expiredTimerInfo.getExpiryTimeInMs() // 1000 - self.gap
         _, runs = self._around(end, end)
         yield from self._reports(key, [(seq, last, back, True) for seq, (last, back) in self._silences(runs).items() if last == end])
+
+
+class ReceiptPairs(StatefulProcessor):
+    """Receipts of one transaction and hour, with the pays at most ``bound`` seconds from them.
+
+    Pairs are reported as they arise. A receipt without a pay is reported when the watermark has passed its time by
+    ``bound``; a pay that comes later still withdraws that report. Rows given twice count once. The state is
+    dropped ``keep_days`` after the hour.
+    """
+
+    REPORT = "receipt_seq long, tx_id string, pay_channel string, receipt_ts long, order_id string, pay_seq long, pay_ts long, holds boolean"
+    WAITING, UNPAID, PAID = range(3)
+
+    def __init__(self, size: int, bound: int, keep_days: int) -> None:
+        self.size, self.bound, self.keep = size, bound, keep_days * DAY
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pays = handle.getMapState("pays", "seq long", "ts long, order_id string")
+        self.receipts = handle.getMapState("receipts", "seq long", "ts long, pay_channel string, status int")
+
+    def _reports(self, reports: list[tuple]) -> Iterator[pd.DataFrame]:
+        if reports:
+            names = ["receipt_seq", "tx_id", "pay_channel", "receipt_ts", "order_id", "pay_seq", "pay_ts", "holds"]
+            yield pd.DataFrame(reports, columns=names, dtype=object).astype({"receipt_seq": "int64", "receipt_ts": "int64", "pay_seq": "Int64", "pay_ts": "Int64", "holds": "bool"})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pays = {seq: tuple(pay) for (seq,), pay in self.pays.iterator()}
+        receipts = {seq: tuple(receipt) for (seq,), receipt in self.receipts.iterator()}
+        new_pays, new_receipts = {}, {}
+        for seq, ts, is_pay, detail in pd.concat(list(rows))[["seq", "ts", "is_pay", "detail"]].itertuples(index=False, name=None):
+            detail = None if pd.isna(detail) else detail
+            if is_pay and seq not in pays:
+                new_pays[seq] = (ts, detail)
+                self.pays.updateValue((seq,), (ts, detail))
+            elif not is_pay and seq not in receipts:
+                new_receipts[seq] = (ts, detail, self.WAITING)
+        pays |= new_pays
+        reached, out = timerValues.getCurrentWatermarkInMs(), []
+        for seq, (ts, channel, status) in (receipts | new_receipts).items():
+            receipt = (seq, key[0], channel, ts)
+            partners = pays if seq in new_receipts else new_pays
+            pairs = [(*receipt, order, pay, at, True) for pay, (at, order) in partners.items() if abs(at - ts) <= self.bound]
+            now, alone = status, (*receipt, None, None, None)
+            if pairs:
+                out += [*pairs, *([(*alone, False)] if status == self.UNPAID else [])]
+                now = self.PAID
+            elif status == self.WAITING and (ts + self.bound) * 1000 <= reached:
+                out.append((*alone, True))
+                now = self.UNPAID
+            elif seq in new_receipts:
+                self.handle.registerTimer((ts + self.bound) * 1000)
+            if now != status or seq in new_receipts:
+                self.receipts.updateValue((seq,), (ts, channel, now))
+        self.handle.registerTimer((key[1] + self.size + self.keep) * 1000)
+        yield from self._reports(out)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        time, out = expiredTimerInfo.getExpiryTimeInMs() // 1000, []
+        for (seq,), (ts, channel, status) in list(self.receipts.iterator()):
+            if status == self.WAITING and ts + self.bound <= time:
+                out.append((seq, key[0], channel, ts, None, None, None, True))
+                self.receipts.updateValue((seq,), (ts, channel, self.UNPAID))
+        if time >= key[1] + self.size + self.keep:
+            self.pays.clear()
+            self.receipts.clear()
+        yield from self._reports(out)

@@ -29,6 +29,7 @@ class Halfway(StreamRun):
     "page_views_stream", "failing_ips_stream", "silent_sensors_stream", "sensor_view_stream", "word_count_stream", "unique_visitors_stream",
     "hot_items_stream", "windowed_visitors_stream", "click_blacklist_stream", "order_status_stream", "reconcile_within_stream",
     "order_timeouts_stream", "login_failure_alerts_stream", "reading_timers",
+    "receipts_with_pays_stream", "control_switch_stream", "late_readings_stream",
 ])
 def test_goes_on_after_a_stop(spark, small_dir, tmp_path, name):
     JOBS[name](spark, small_dir, run=Halfway(spark, name, str(tmp_path), chunks=4))
