@@ -120,6 +120,7 @@ JOBS: dict[str, Job] = {
     "order_status_daily": orders.order_status_daily,
     "channel_stats_windowed": marketing.channel_stats_windowed,
     "web_traffic_hourly": weblogs.web_traffic_hourly,
+    "search_terms_daily": weblogs.search_terms_daily,
     "purchase_funnel_daily": shopping.purchase_funnel_daily,
     "user_retention": shopping.user_retention,
     "items_bought_together": shopping.items_bought_together,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +58,38 @@ def web_traffic_hourly(spark: SparkSession, base_dir: str, size: int = 3600) ->
     })
     rate = F.when(F.col("answered") > 0, (F.col("client_errors") + F.col("server_errors")) / F.col("answered"))
     return hours.select("window_start", "window_end", "path", "requests", "answered", "client_errors", "server_errors", rate.alias("error_rate"), "bytes")
+
+
+class UrlParameters:
+    """Table function: a row for each parameter after the first ``?`` of a url, as it is written there."""
+
+    def eval(self, url: str) -> Iterator[tuple[int, str, str]]:
+        _, mark, query = (url or "").partition("?")
+        for position, parameter in enumerate(query.split("&") if mark else []):
+            name, _, value = parameter.partition("=")
+            yield position, name, value
+
+
+def register_url_parameters(spark: SparkSession, name: str = "url_parameters") -> None:
+    """Let SQL text of this session call ``url_parameters(url)`` as a table, with ``position``, ``name`` and ``value``."""
+    spark.udtf.register(name, F.udtf(UrlParameters, returnType="position int, name string, value string"))
+
+
+# Pages other than the search page are left out before any url is split.
+SEARCHES_PER_DAY = """
+WITH searches AS (
+  SELECT seq, event_time, log_user, min_by(value, position) AS term
+  FROM (SELECT * FROM {requests} WHERE startswith(url, '/search?')), LATERAL url_parameters(url)
+  WHERE name = 'q' AND value <> ''
+  GROUP BY seq, event_time, log_user
+)
+SELECT date_from_unix_date(CAST(floor(unix_seconds(event_time) / 86400) AS INT)) AS day, term,
+       count(*) AS searches, count(DISTINCT nullif(log_user, '-')) AS users
+FROM searches GROUP BY ALL
+"""
+
+
+def search_terms_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches and distinct known users per UTC day and search term, a term being the first ``q`` of a search page's url."""
+    register_url_parameters(spark)
+    return spark.sql(SEARCHES_PER_DAY, requests=parse_access_log(spark, base_dir))
