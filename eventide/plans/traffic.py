@@ -176,24 +176,33 @@ def bloom_positions(user: Column, bits: int, hashes: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)), lambda i: F.pmod(a + i.cast("long") * b, F.lit(bits)))
 
 
+FILTER_BLOCK = 512
+
+
+def _enter(filled: Column, user: Column) -> Column:
+    """A block's bits and its count of users after one more user."""
+    unseen = F.size(F.array_except(user["bits"], filled["bits"])) > 0
+    return F.struct(F.array_union(filled["bits"], user["bits"]).alias("bits"), (filled["n"] + unseen.cast("long")).alias("n"))
+
+
 def bloom_visitors(
     spark: SparkSession, base_dir: str, size: int = HOUR, capacity: int = 1_000_000_000, fpp: float = 0.01
 ) -> DataFrame:
     """Hourly page-view users as a per-hour Bloom filter would count them.
 
-    Users enter each hour's filter in arrival order; a user counts when one of
-    its bit positions is not yet set, that is when it is the earliest user of
-    the hour on at least one of its positions. The filter itself is never
-    built: a filter for 1e9 ids is over a gigabyte, while the rows here are one
-    per (hour, user, position).
+    The filter is cut into blocks of ``FILTER_BLOCK`` bits, and all bits of a user lie in one of them. Users enter
+    their block in arrival order; a user counts when one of its bits isn't yet set. So one row per
+    (hour, user) is shuffled, and a task holds the bits of one block at a time, never a whole filter.
     """
     bits, hashes = bloom_parameters(capacity, fpp)
     views = page_views_of(read_table(spark, base_dir, "user_behavior"), "user_id", "ts", "seq")
     entries = views.groupBy(floor_to("ts", size).alias("_w"), "user_id").agg(F.min("seq").alias("_first"))
-    positions = entries.select("_w", "user_id", "_first", F.explode(bloom_positions(F.col("user_id"), bits, hashes)).alias("_bit"))
-    setters = positions.groupBy("_w", "_bit").agg(F.min("_first").alias("_first"))
-    counted = setters.select("_w", "_first").distinct()
-    per_hour = counted.groupBy("_w").agg(F.count(F.lit(1)).alias("uv_estimate"))
+    block = F.pmod(F.xxhash64("user_id", F.lit("block")), F.lit(math.ceil(bits / FILTER_BLOCK)))
+    user = F.struct("_first", bloom_positions(F.col("user_id"), FILTER_BLOCK, hashes).alias("bits"))
+    users = entries.groupBy("_w", block.alias("_block")).agg(F.sort_array(F.collect_list(user)).alias("_users"))
+    empty = F.struct(F.array().cast("array<bigint>").alias("bits"), F.lit(0).cast("long").alias("n"))
+    counted = users.select("_w", F.aggregate("_users", empty, _enter, lambda filled: filled["n"]).alias("_n"))
+    per_hour = counted.groupBy("_w").agg(F.sum("_n").alias("uv_estimate"))
     return per_hour.select(*window_bounds(F.col("_w"), size), "uv_estimate")
 
 
