@@ -129,6 +129,13 @@ def test_licences_that_look_alike(spark):
     assert {notice: found[1000 + k] for k, notice in enumerate(NOTICES)} == NOTICES
 
 
+def test_licence_in_a_long_line_of_another_script(spark):
+    rng = random.Random(4)
+    prose = [" ".join(text(rng, "en", 30)) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(prose), (1000, "語" * 100_000 + " MIT License")], "doc_id long, text string")
+    assert find_licences(docs).where("doc_id = 1000").first().licences == ["MIT"]
+
+
 def test_fingerprints(spark):
     rng = random.Random(5)
     base = text(rng, "en", 2000)
