@@ -2,22 +2,25 @@
 and incremental aggregates.
 
 The built-in jobs use column expressions; these are for logic a user brings as
-Python. All of them move data in Arrow batches (pandas UDFs, ``mapInPandas``,
-``applyInPandas``); none works row by row.
+Python. All of them move data in Arrow batches (pandas UDFs, ``mapInPandas``); none works row by row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.time import epoch_seconds, floor_to
 
+#: Accumulators that a task holds at once.
+KEYS_AT_ONCE = 100_000
+
 
 def scalar_udf(fn: Callable[..., pd.Series], return_type: T.DataType | str) -> Callable[..., Column]:
     """A vectorised user function of one or more columns (map, predicate or key function)."""
@@ -64,6 +67,38 @@ def with_partition_resources(
     return df.mapInPandas(run, schema)
 
 
+def _in_runs(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with equal ``keys`` next to each other in one partition; ``_first`` marks where they begin.
+
+    The number of partitions is given, as Spark would else size them by bytes, and user code takes longer than its bytes tell.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    run = Window.partitionBy(*keys).orderBy(*keys)
+    return df.repartition(parts, *keys).withColumn("_first", F.row_number().over(run) == 1)
+
+
+def _whole_runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[int]]]:
+    """Frames of whole runs that ``_first`` begins, with the edges of these runs; a batch's last run may go on in the next one."""
+    open_run: list[pd.DataFrame] = []
+    for pdf in batches:
+        starts = np.flatnonzero(pdf["_first"].to_numpy())
+        if len(starts):
+            before = pd.concat([*open_run, pdf.iloc[:starts[-1]]])
+            yield before, [*np.flatnonzero(before.pop("_first").to_numpy()).tolist(), len(before)]
+            open_run, pdf = [], pdf.iloc[starts[-1]:]
+        open_run.append(pdf)
+    if open_run:
+        last = pd.concat(open_run).drop(columns="_first")
+        yield last, [0, len(last)]
+
+
+def _parts(pdf: pd.DataFrame, edges: list[int], arrays: bool) -> Iterator[pd.DataFrame | dict[str, np.ndarray]]:
+    """The rows between each two ``edges``, as frames or as dicts of arrays."""
+    columns = {c: pdf[c].to_numpy() for c in pdf.columns} if arrays else {}
+    for a, b in zip(edges, edges[1:]):
+        yield {c: values[a:b] for c, values in columns.items()} if arrays else pdf.iloc[a:b]
+
+
 def incremental_aggregate(
     df: DataFrame,
     keys: list[str],
@@ -110,20 +145,35 @@ def process_windows(
     keys: list[str],
     ts: str,
     size: int,
-    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame | dict[str, np.ndarray]], pd.DataFrame | list[tuple]],
     schema: T.StructType | str,
+    arrays: bool = False,
 ) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and tumbling window.
 
     The group handed to ``fn`` is one key's rows of one window (bounded by the
-    window length, not by the data size).
+    window length, not by the data size). ``fn`` returns a frame, or a list of tuples in the order of
+    ``schema``. Tuples, and with ``arrays`` rows as a dict of numpy arrays, take far less time where windows
+    are small and many.
     """
     staged = df.withColumn("window_start", epoch_seconds(floor_to(ts, size))).withColumn(
         "window_end", epoch_seconds(floor_to(ts, size) + F.lit(size))
     )
+    names = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).names
+    group = [*keys, "window_start", "window_end"]
 
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        *k, start, end = key
-        return fn(tuple(k), start, end, pdf)
-
-    return staged.groupBy(*keys, "window_start", "window_end").applyInPandas(run, schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf, edges in _whole_runs(batches):
+            rows, made = [], []
+            for (*key, start, end), part in zip(pdf[group].iloc[edges[:-1]].itertuples(index=False, name=None), _parts(pdf, edges, arrays)):
+                out = fn(tuple(key), start, end, part)
+                if isinstance(out, pd.DataFrame):
+                    made.append(out)
+                else:
+                    rows.extend(out)
+            if rows:
+                yield pd.DataFrame(rows, columns=names)
+            if made:
+                yield pd.concat(made)
+
+    return _in_runs(staged, group).mapInPandas(run, schema)

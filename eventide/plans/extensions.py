@@ -3,6 +3,7 @@ incremental aggregates and the replayable source."""
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ AVG_ACC = T.StructType([T.StructField("_w", T.LongType()), T.StructField("n", T.
 AVG_OUT = T.StructType([T.StructField("n", T.LongType()), T.StructField("vc_avg", T.DoubleType())])
 
 
+def _present(levels: np.ndarray) -> np.ndarray:
+    """The levels that aren't missing."""
+    return levels[~np.isnan(levels)]
+
+
 def _avg_zero() -> dict:
     return {"n": 0, "total": 0}
 
@@ -69,26 +75,20 @@ WINDOW_SUMMARY = (
 )
 
 
-def _summarise_window(key: tuple, start: pd.Timestamp, end: pd.Timestamp, rows: pd.DataFrame) -> pd.DataFrame:
-    """Sees one sensor's window: its bounds and all its readings in arrival order."""
-    rows = rows.sort_values("seq")
-    levels = rows["vc"].dropna()
+def _summarise_window(key: tuple, start: pd.Timestamp, end: pd.Timestamp, rows: dict[str, np.ndarray]) -> list[tuple]:
+    """Sees one sensor's window: its bounds and all its readings, here put in arrival order."""
+    seq = rows["seq"]
+    levels = _present(rows["vc"][np.argsort(seq)])
     level_range = int(levels.max() - levels.min()) if len(levels) else None
-    rising = bool(levels.is_monotonic_increasing) if len(levels) else None
-    return pd.DataFrame(
-        [{
-            "sensor_id": key[0], "window_start": start, "window_end": end, "readings": len(rows),
-            "first_seq": int(rows["seq"].iloc[0]), "last_seq": int(rows["seq"].iloc[-1]),
-            "level_range": level_range, "rising": rising,
-        }]
-    )
+    rising = bool((levels[1:] >= levels[:-1]).all()) if len(levels) else None
+    return [(key[0], start, end, len(seq), int(seq.min()), int(seq.max()), level_range, rising)]
 
 
 def window_process_function(spark: SparkSession, base_dir: str, size: int = 5) -> DataFrame:
     """User code per sensor and 5-second window: reading count, first and last
     arrival, level range and whether levels only rose, computed from all the
     window's readings."""
-    return process_windows(readings_of(spark, base_dir), ["sensor_id"], "ts", size, _summarise_window, WINDOW_SUMMARY)
+    return process_windows(readings_of(spark, base_dir), ["sensor_id"], "ts", size, _summarise_window, WINDOW_SUMMARY, arrays=True)
 
 
 # ---------------------------------------------------------------- row functions and partition hooks

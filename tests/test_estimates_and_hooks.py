@@ -132,3 +132,10 @@ def test_process_windows_sees_each_key_and_window_once(spark):
     got = spark_answer(process_windows(df, ["k"], "ts", 5, summary, "k string, start timestamp, n long, total long"))
     ts = lambda s: pd.Timestamp(s, unit="s").to_pydatetime()
     assert_same_rows(got, (["k", "start", "n", "total"], [("s1", ts(0), 2, 3), ("s1", ts(5), 1, 3), ("s2", ts(0), 2, 15)]))
+
+
+def test_process_windows_takes_tuples_and_windows_longer_than_a_batch(spark):
+    # Made-up readings: one window with more rows than Arrow sends at once, between many small ones.
+    readings = spark.range(25_000).selectExpr("'long' AS k", "id % 5 AS ts").union(spark.range(5_000).selectExpr("'short' AS k", "id AS ts"))
+    counted = process_windows(readings, ["k"], "ts", 5, lambda key, start, end, pdf: [(key[0], start, len(pdf))], "k string, start timestamp, n long")
+    assert {(r.k, r.n): r["count"] for r in counted.groupBy("k", "n").count().collect()} == {("long", 25_000): 1, ("short", 5): 1_000}
