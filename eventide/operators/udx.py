@@ -108,36 +108,54 @@ def incremental_aggregate(
     finish: Callable[[dict], dict],
     acc_schema: T.StructType,
     out_schema: T.StructType,
+    arrays: bool = False,
 ) -> DataFrame:
     """A user aggregate with a real merge: partial accumulators per task, merged per key.
 
     ``add`` folds a batch of one key's rows into an accumulator (a dict of the
-    ``acc_schema`` fields); every task emits one accumulator per key it saw, so
-    only accumulators are shuffled. ``merge`` combines two accumulators and
+    ``acc_schema`` fields); tasks emit the accumulators of the keys they saw, at
+    most ``KEYS_AT_ONCE`` at a time, so only accumulators are shuffled. ``merge`` combines two accumulators and
     ``finish`` turns the merged one into the output fields. A correct ``merge``
-    makes the result independent of how rows are split across tasks.
+    makes the result independent of how rows are split across tasks. With ``arrays``, ``add`` gets
+    the rows as a dict of numpy arrays, which takes far less time where keys have few rows.
     """
     key_fields = [df.schema[k] for k in keys]
+    acc_names = [f.name for f in acc_schema.fields]
     partial_schema = T.StructType(key_fields + list(acc_schema.fields))
     result_schema = T.StructType(key_fields + list(out_schema.fields))
 
+    def frame(accs: Iterable[tuple[tuple, dict]], schema: T.StructType) -> pd.DataFrame:
+        return pd.DataFrame([dict(zip(keys, key)) | acc for key, acc in accs], columns=schema.names)
+
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, dict] = {}
         for pdf in batches:
-            for key, group in pdf.groupby(keys, sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                accs[key] = add(accs.get(key, zero()), group)
-        rows = [dict(zip(keys, k)) | acc for k, acc in accs.items()]
-        yield pd.DataFrame(rows, columns=[f.name for f in partial_schema.fields])
-
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = zero()
-        for rec in pdf[[f.name for f in acc_schema.fields]].to_dict("records"):
-            acc = merge(acc, rec)
-        out = {k: pdf[k].iloc[0] for k in keys} | finish(acc)
-        return pd.DataFrame([out], columns=[f.name for f in result_schema.fields])
-
-    return df.mapInPandas(partials, partial_schema).groupBy(*keys).applyInPandas(combine, result_schema)
+            group = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+            order = np.argsort(group, kind="stable")
+            pdf, edges = pdf.iloc[order], np.flatnonzero(np.diff(group[order], prepend=-1, append=-1)).tolist()
+            for key, rows in zip(pdf[keys].iloc[edges[:-1]].itertuples(index=False, name=None), _parts(pdf, edges, arrays)):
+                accs[key] = add(accs[key] if key in accs else zero(), rows)
+            if len(accs) > KEYS_AT_ONCE:
+                yield frame(accs.items(), partial_schema)
+                accs = {}
+        yield frame(accs.items(), partial_schema)
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = acc = None
+        for pdf in batches:
+            merged = []
+            rows = zip(pdf["_first"], pdf[keys].itertuples(index=False, name=None), pdf[acc_names].to_dict("records"))
+            for first, key, part in rows:
+                if first:
+                    if last is not None:
+                        merged.append((last, finish(acc)))
+                    last, acc = key, zero()
+                acc = merge(acc, part)
+            yield frame(merged, result_schema)
+        if last is not None:
+            yield frame([(last, finish(acc))], result_schema)
+
+    return _in_runs(df.mapInPandas(partials, partial_schema), keys).mapInPandas(combine, result_schema)
 
 
 def process_windows(

@@ -37,9 +37,9 @@ def _avg_zero() -> dict:
     return {"n": 0, "total": 0}
 
 
-def _avg_add(acc: dict, rows: pd.DataFrame) -> dict:
-    levels = rows["vc"].dropna()
-    return {"n": acc["n"] + int(levels.count()), "total": acc["total"] + int(levels.sum())}
+def _avg_add(acc: dict, rows: dict[str, np.ndarray]) -> dict:
+    levels = _present(rows["vc"])
+    return {"n": acc["n"] + len(levels), "total": acc["total"] + int(levels.sum())}
 
 
 def _avg_merge(a: dict, b: dict) -> dict:
@@ -56,7 +56,7 @@ def window_average_aggregate(spark: SparkSession, base_dir: str, size: int = 5)
     r = readings_of(spark, base_dir).withColumn("_w", floor_to("ts", size))
     acc_schema = T.StructType(AVG_ACC.fields[1:])
     out = incremental_aggregate(
-        r.select("sensor_id", "_w", "vc"), ["sensor_id", "_w"], _avg_zero, _avg_add, _avg_merge, _avg_finish, acc_schema, AVG_OUT
+        r.select("sensor_id", "_w", "vc"), ["sensor_id", "_w"], _avg_zero, _avg_add, _avg_merge, _avg_finish, acc_schema, AVG_OUT, arrays=True
     )
     return out.select(
         "sensor_id",

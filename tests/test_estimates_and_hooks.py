@@ -139,3 +139,12 @@ def test_process_windows_takes_tuples_and_windows_longer_than_a_batch(spark):
     readings = spark.range(25_000).selectExpr("'long' AS k", "id % 5 AS ts").union(spark.range(5_000).selectExpr("'short' AS k", "id AS ts"))
     counted = process_windows(readings, ["k"], "ts", 5, lambda key, start, end, pdf: [(key[0], start, len(pdf))], "k string, start timestamp, n long")
     assert {(r.k, r.n): r["count"] for r in counted.groupBy("k", "n").count().collect()} == {("long", 25_000): 1, ("short", 5): 1_000}
+
+
+def test_incremental_aggregate_hands_over_arrays(spark):
+    df = spark.range(3_000).selectExpr("id % 1000 AS k", "id AS v")
+    largest = incremental_aggregate(
+        df, ["k"], lambda: {"top": -1}, lambda acc, rows: {"top": max(acc["top"], int(rows["v"].max()))}, lambda a, b: {"top": max(a["top"], int(b["top"]))},
+        lambda acc: acc, T.StructType([T.StructField("top", T.LongType())]), T.StructType([T.StructField("top", T.LongType())]), arrays=True,
+    )
+    assert {(r.k, r.top) for r in largest.collect()} == {(k, k + 2_000) for k in range(1_000)}
