@@ -67,6 +67,12 @@ def with_partition_resources(
     return df.mapInPandas(run, schema)
 
 
+def frame_of(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
+    """Rows as a frame whose whole numbers stay exact beside missing ones, which pandas would make floats."""
+    columns = zip(*rows) if rows else [()] * len(schema.fields)
+    return pd.DataFrame({f.name: pd.Series(c, dtype="Int64" if isinstance(f.dataType, T.IntegralType) else None) for f, c in zip(schema.fields, columns)})
+
+
 def _in_runs(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows with equal ``keys`` next to each other in one partition; ``_first`` marks where they begin.
 
@@ -177,7 +183,7 @@ def process_windows(
     staged = df.withColumn("window_start", epoch_seconds(floor_to(ts, size))).withColumn(
         "window_end", epoch_seconds(floor_to(ts, size) + F.lit(size))
     )
-    names = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).names
+    schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     group = [*keys, "window_start", "window_end"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -190,7 +196,7 @@ def process_windows(
                 else:
                     rows.extend(out)
             if rows:
-                yield pd.DataFrame(rows, columns=names)
+                yield frame_of(rows, schema)
             if made:
                 yield pd.concat(made)
 

@@ -278,15 +278,15 @@ def click_blacklist_stream(spark: SparkSession, base_dir: str, run: StreamRun |
     dropped by an event-time timeout ``keep_days`` after that day, so clicks that
     arrive days late still count on.
     """
-    from eventide.streaming.stateful import cap_counter
+    from eventide.streaming.stateful import by_bucket, cap_counter
 
     run = run or StreamRun(spark, "click_blacklist_stream")
     rec = run.record(base_dir, ["ad_click_log"])
     clicks = _events(run.replay(rec, "ad_click_log"), "1 day", never_late=True).dropDuplicates(["seq", "event_time"])
-    keyed = clicks.select("seq", "user_id", "ad_id", "ts", "event_time", (F.col("ts") - F.pmod("ts", F.lit(86400))).alias("day_start"))
-    decided = keyed.groupBy("user_id", "ad_id", "day_start").applyInPandasWithState(
-        cap_counter(cap, keep_days), "seq long, user_id long, ad_id long, day_start long, position long, status string",
-        "count long", "append", "EventTimeTimeout",
+    keyed = clicks.withColumn("day_start", F.col("ts") - F.pmod("ts", F.lit(86400)))
+    decided = by_bucket(
+        keyed, ["user_id", "ad_id", "day_start"], ["seq"], cap_counter(cap, keep_days),
+        "seq long, user_id long, ad_id long, day_start long, position long, status string",
     )
     outputs = {
         "decisions": lambda b: b,

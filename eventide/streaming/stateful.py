@@ -1,19 +1,32 @@
-"""Per-key state functions for ``applyInPandasWithState``.
+"""State functions for ``applyInPandasWithState``.
 
-Each factory returns ``fn(key, batches, state)``. Inside one call a key's rows
-are put in ``seq`` (arrival) or ``(ts, seq)`` (event) order; across calls the
-state carries what the next rows need. Functions that must see rows in event
-order keep them in a buffer and release those at or below the watermark: no
+Most jobs have far more keys than rows for each, and a call of Python for every key takes longer than its work.
+So keys share the state of a bucket, and ``by_bucket`` calls a small function per key on plain tuples. Each such
+``step(key, rows, kept, watermark)`` gets the rows that arrived for its key and what it kept before (None at first). It
+returns the rows to send, what to keep (None for nothing), and the time in ms at which to call it again without rows,
+or None. Functions that must see rows in event order keep them and release those at or below the watermark: no
 later row that the job keeps can be older than that.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from eventide.operators.udx import frame_of
+
+#: Keys are dealt to so many buckets. A stream that is started again needs the same number.
+BUCKETS = 256
+
+Step = Callable[[tuple, list[tuple], tuple | None, int], tuple[list[tuple], tuple | None, int | None]]
 
 
 def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -21,6 +34,44 @@ def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
 
 
+def _tuples(pdf: pd.DataFrame, columns: list[str]) -> Iterator[tuple]:
+    """Rows as tuples of Python values, with None for missing ones."""
+    return zip(*((c if not c.isna().any() else c.astype(object).where(c.notna(), None)).tolist() for c in (pdf[name] for name in columns)))
+
+
+def by_bucket(rows: DataFrame, keys: list[str], columns: list[str], step: Step, schema: str, timers: bool = True) -> DataFrame:
+    """What ``step`` sends for each key of a stream. ``columns`` are handed to it; an ``event_time`` column drives the timers."""
+    sent_schema = T.StructType.fromDDL(schema)
+
+    def run(bucket, batches, state):
+        kept = pickle.loads(state.get[0]) if state.exists else {}
+        watermark = state.getCurrentWatermarkMs() if timers else 0
+        arrived = defaultdict(list)
+        for pdf in batches:
+            for key, row in zip(_tuples(pdf, keys), _tuples(pdf, columns)):
+                arrived[key].append(row)
+        for key, (_, timer) in kept.items():
+            if timer is not None and timer < watermark:
+                arrived[key]  # called without rows, unless some came
+        sent = []
+        for key, new in arrived.items():
+            out, keep, timer = step(key, new, kept.pop(key, (None, None))[0], watermark)
+            sent += out
+            if keep is not None:
+                kept[key] = keep, timer
+        state.update((pickle.dumps(kept),))
+        due = min((timer for _, timer in kept.values() if timer is not None), default=None)
+        if due is not None:
+            state.setTimeoutTimestamp(max(due, watermark + 1))
+        if sent:
+            yield frame_of(sent, sent_schema)
+
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).alias("_bucket")
+    timed = ["event_time"] if timers else []
+    dealt = rows.select(bucket, *dict.fromkeys([*keys, *columns, *timed]))
+    return dealt.groupBy("_bucket").applyInPandasWithState(run, schema, "kept binary", "append", "EventTimeTimeout" if timers else "NoTimeout")
+
+
 def _int(v) -> int | None:
     return None if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA else int(v)
 
@@ -29,32 +80,35 @@ def _str(v) -> str | None:
     return None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
 
 
-def cap_counter(cap: int, keep_days: int):
-    """Number a (user, ad, day)'s clicks in arrival order: 1..cap pass, cap + 1 warns, the rest drop.
+def _buffer(state, batches, columns: list[str]) -> list[list]:
+    buffered = json.loads(state.get[0]) if state.exists and state.get[0] else []
+    rows = _rows(batches)
+    if not rows.empty:
+        buffered.extend([[_int(v) if c != "event_type" else v for c, v in zip(columns, rec)] for rec in rows[columns].itertuples(index=False)])
+    buffered.sort(key=lambda r: (r[0], r[1]))
+    return buffered
+
+
+def _release(buffered: list[list], wm_ms: int) -> tuple[list[list], list[list]]:
+    ready = [r for r in buffered if r[0] * 1000 <= wm_ms]
+    return ready, buffered[len(ready):]
+
+
+def cap_counter(cap: int, keep_days: int) -> Step:
+    """Number a (user, ad, day)'s clicks, rows of (seq,), in arrival order: 1..cap pass, cap + 1 warns, the rest drop.
 
     The counter is dropped when the watermark is ``keep_days`` past the end of its day.
     """
 
-    def fn(key, batches, state):
-        user_id, ad_id, day_start = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = _rows(batches)
-        if rows.empty:
-            return
-        rows = rows.sort_values("seq")
-        start = state.get[0] if state.exists else 0
-        positions = start + np.arange(1, len(rows) + 1, dtype="int64")
-        status = np.where(positions <= cap, "pass", np.where(positions == cap + 1, "warn", "drop"))
-        state.update((int(positions[-1]),))
-        state.setTimeoutTimestamp(max((int(day_start) + 86400 * (1 + keep_days)) * 1000, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({
-            "seq": rows["seq"].astype("int64").to_numpy(), "user_id": user_id, "ad_id": ad_id, "day_start": day_start,
-            "position": positions, "status": status,
-        })
+    def step(key, rows, kept, watermark):
+        if not rows:
+            return [], None, None
+        start = kept[0] if kept else 0
+        numbered = enumerate(sorted(rows), start + 1)
+        out = [(seq, *key, n, "pass" if n <= cap else "warn" if n == cap + 1 else "drop") for n, (seq,) in numbered]
+        return out, (start + len(rows),), (int(key[2]) + 86400 * (1 + keep_days)) * 1000
 
-    return fn
+    return step
 
 
 def _order_status(create_ts, pay_ts, due: bool, timeout: int) -> str | None:
@@ -199,18 +253,11 @@ def follow_ups(after: int):
     return fn
 
 
-def _buffer(state, batches, columns: list[str]) -> list[list]:
-    buffered = json.loads(state.get[0]) if state.exists and state.get[0] else []
-    rows = _rows(batches)
-    if not rows.empty:
-        buffered.extend([[_int(v) if c != "event_type" else v for c, v in zip(columns, rec)] for rec in rows[columns].itertuples(index=False)])
-    buffered.sort(key=lambda r: (r[0], r[1]))
-    return buffered
-
-
-def _release(buffered: list[list], wm_ms: int) -> tuple[list[list], list[list]]:
-    ready = [r for r in buffered if r[0] * 1000 <= wm_ms]
-    return ready, buffered[len(ready):]
+def _released(waiting: tuple, rows: list[tuple], watermark: int) -> tuple[list[tuple], tuple]:
+    """Of rows that begin with (ts, seq): those that the watermark has reached, in event order, and the others."""
+    rows = sorted([*waiting, *rows], key=lambda r: r[:2])
+    ready = [r for r in rows if r[0] * 1000 <= watermark]
+    return ready, tuple(rows[len(ready):])
 
 
 def failure_pairs_in_order(within: int = 2):

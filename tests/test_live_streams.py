@@ -16,6 +16,7 @@ from eventide.plans.catalog import JOBS, reference_sql
 from eventide.streaming.jobs import StreamRun
 from eventide.streaming.live import read_board, sensor_board
 from eventide.streaming.processors import joined_runs
+from eventide.streaming.stateful import BUCKETS, by_bucket
 
 
 class Halfway(StreamRun):
@@ -65,6 +66,25 @@ def test_board_follows_messages(spark, tmp_path):
     assert board()["s1"] == (3, 101, None, 9)
 
 
+def test_keys_share_the_state_of_their_bucket(spark, tmp_path):
+    def count(key, rows, kept, watermark):
+        n = (kept[0] if kept else 0) + len(rows)
+        return [(*key, n)], (n,), None
+
+    def total(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{tmp_path}/out/batch={batch_id}")
+
+    for part in range(2):  # the second one arrives when the keys have state
+        spark.range(part, 6_000, 1, 1).selectExpr("nullif(id % 3000, 7) AS k", "id AS v").write.mode("append").parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema("k long, v long").option("maxFilesPerTrigger", "1").parquet(f"{tmp_path}/in")
+    counts = by_bucket(stream, ["k"], ["v"], count, "k long, n long", timers=False)
+    query = counts.writeStream.foreachBatch(total).option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= BUCKETS
+    last = {r.k: r.n for r in spark.read.parquet(f"{tmp_path}/out").groupBy("k").agg({"n": "max"}).toDF("k", "n").collect()}
+    assert last == {None if k == 7 else k: 4 - (k == 0) for k in range(3_000)}
+
+
 def test_runs_join_like_sorted_readings():
     rng = random.Random(4)
     for _ in range(200):
