@@ -305,14 +305,13 @@ def order_status_stream(spark: SparkSession, base_dir: str, run: StreamRun | Non
     span; an event-time timer fires at the deadline. Every report carries a
     version; the last report per order is its final status.
     """
-    from eventide.streaming.stateful import order_tracker
+    from eventide.streaming.stateful import by_bucket, order_tracker
 
     run = run or StreamRun(spark, "order_status_stream")
     rec = run.record(base_dir, ["order_log"])
-    rows = _events(run.replay(rec, "order_log"), delay, never_late=True).select("order_id", "event_type", "ts", "seq", "event_time")
-    reports = rows.groupBy("order_id").applyInPandasWithState(
-        order_tracker(), "order_id long, status string, create_ts long, pay_ts long, version long",
-        "create_ts long, pay_ts long, status string, version long, timer_set boolean", "append", "EventTimeTimeout",
+    rows = _events(run.replay(rec, "order_log"), delay, never_late=True)
+    reports = by_bucket(
+        rows, ["order_id"], ["event_type", "ts"], order_tracker(), "order_id long, status string, create_ts long, pay_ts long, version long"
     )
     run_available(reports.writeStream.outputMode("append").foreachBatch(batch_writer({"reports": lambda b: b}, run.output)), run.checkpoint)
     final = latest_per_key(read_output(spark, run.output, "reports"), ["order_id"], ["version"])

@@ -122,37 +122,23 @@ def _order_status(create_ts, pay_ts, due: bool, timeout: int) -> str | None:
     return "paid" if delay <= timeout else "paid_late"
 
 
-def order_tracker(timeout: int = 900):
-    """Keep an order's first create and first pay; report at the deadline and on every change."""
+def order_tracker(timeout: int = 900) -> Step:
+    """Keep an order's first create and first pay of rows (event_type, ts); report at the deadline and on every change."""
 
-    def fn(key, batches, state):
-        (order_id,) = key
-        create_ts, pay_ts, reported, version, _ = state.get if state.exists else (None, None, None, 0, False)
-        rows = _rows(batches)
-        if not rows.empty:
-            creates = rows.loc[rows["event_type"] == "create", "ts"]
-            pays = rows.loc[rows["event_type"] == "pay", "ts"]
-            if len(creates):
-                create_ts = int(creates.min()) if create_ts is None else min(create_ts, int(creates.min()))
-            if len(pays):
-                pay_ts = int(pays.min()) if pay_ts is None else min(pay_ts, int(pays.min()))
-        wm = state.getCurrentWatermarkMs()
-        due = create_ts is not None and (state.hasTimedOut or (create_ts + timeout) * 1000 < wm)
+    def step(key, rows, kept, watermark):
+        create_ts, pay_ts, reported, version = kept or (None, None, None, 0)
+        create_ts = min((ts for kind, ts in [*rows, ("create", create_ts)] if kind == "create" and ts is not None), default=None)
+        pay_ts = min((ts for kind, ts in [*rows, ("pay", pay_ts)] if kind == "pay" and ts is not None), default=None)
+        due = create_ts is not None and (create_ts + timeout) * 1000 < watermark
         status = _order_status(create_ts, pay_ts, due, timeout)
-        out = None
-        signature = f"{status}|{create_ts}|{pay_ts}"
-        if status is not None and signature != reported:
-            version += 1
-            reported = signature
-            out = pd.DataFrame([{"order_id": order_id, "status": status, "create_ts": create_ts, "pay_ts": pay_ts, "version": version}])
+        out = []
+        if status is not None and (status, create_ts, pay_ts) != reported:
+            version, reported = version + 1, (status, create_ts, pay_ts)
+            out = [(*key, status, create_ts, pay_ts, version)]
         waiting = status is None and create_ts is not None
-        if waiting:
-            state.setTimeoutTimestamp(max((create_ts + timeout) * 1000, wm + 1))
-        state.update((create_ts, pay_ts, reported, version, waiting))
-        if out is not None:
-            yield out
+        return out, (create_ts, pay_ts, reported, version), (create_ts + timeout) * 1000 if waiting else None
 
-    return fn
+    return step
 
 
 def one_waiting_row():
