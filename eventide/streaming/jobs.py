@@ -389,14 +389,14 @@ def order_timeouts_stream(spark: SparkSession, base_dir: str, run: StreamRun | N
     create times out when the watermark passes its deadline (an event-time
     timer per order).
     """
-    from eventide.streaming.stateful import create_then_pay
+    from eventide.streaming.stateful import by_bucket, create_then_pay
 
     run = run or StreamRun(spark, "order_timeouts_stream")
     rec = run.record(base_dir, ["order_log"])
-    rows = _events(_drop_late(run.replay(rec, "order_log"), 0), "1 second").select("order_id", "event_type", "ts", "seq", "event_time")
-    results = rows.groupBy("order_id").applyInPandasWithState(
-        create_then_pay(within), "create_seq long, order_id long, status string, create_ts long, pay_seq long, pay_ts long",
-        "pending string", "append", "EventTimeTimeout",
+    rows = _events(_drop_late(run.replay(rec, "order_log"), 0), "1 second")
+    results = by_bucket(
+        rows, ["order_id"], ["ts", "seq", "event_type"], create_then_pay(within),
+        "create_seq long, order_id long, status string, create_ts long, pay_seq long, pay_ts long",
     )
     outputs = {"matches": lambda b: b.filter(F.col("status") == "matched"), "timeouts": lambda b: b.filter(F.col("status") == "timeout")}
     run_available(results.writeStream.outputMode("append").foreachBatch(batch_writer(outputs, run.output)), run.checkpoint)

@@ -171,48 +171,31 @@ def one_waiting_row():
     return fn
 
 
-def create_then_pay(within: int = 900):
+def create_then_pay(within: int = 900) -> Step:
     """Match each create with the first later pay under ``within`` seconds, else time it out.
 
-    Kept rows of an order arrive in event order (nothing older than the
+    Kept rows (ts, seq, event_type) of an order arrive in event order (nothing older than the
     latest time is kept), so rows are handled as they come, sorted by
     ``(ts, seq)`` inside a call. A pending create times out once the
     watermark is past its deadline: no later row can be in time.
     """
 
-    def fn(key, batches, state):
-        (order_id,) = key
-        pending = json.loads(state.get[0]) if state.exists else []
-        out = []
-        rows = _rows(batches)
-        if not rows.empty:
-            for kind, ts, seq in rows.sort_values(["ts", "seq"])[["event_type", "ts", "seq"]].itertuples(index=False):
-                ts, seq = int(ts), int(seq)
-                if kind == "create":
-                    pending.append([seq, ts])
-                elif kind == "pay":
-                    for c_seq, c_ts in pending:
-                        ok = ts - c_ts < within
-                        out.append((c_seq, "matched" if ok else "timeout", c_ts, seq if ok else None, ts if ok else None))
-                    pending = []
-        wm = state.getCurrentWatermarkMs()
-        keep = []
-        for c_seq, c_ts in pending:
-            if (c_ts + within) * 1000 < wm:
-                out.append((c_seq, "timeout", c_ts, None, None))
-            else:
-                keep.append([c_seq, c_ts])
-        if keep:
-            state.update((json.dumps(keep),))
-            state.setTimeoutTimestamp(max(min((c + within) * 1000 for _, c in keep), wm + 1))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(
-                [{"create_seq": s, "order_id": order_id, "status": st, "create_ts": c, "pay_seq": ps, "pay_ts": pt} for s, st, c, ps, pt in out]
-            )
+    def step(key, rows, pending, watermark):
+        pending, out = list(pending or ()), []
+        for ts, seq, kind in sorted(rows, key=lambda r: r[:2]):
+            if kind == "create":
+                pending.append((seq, ts))
+            elif kind == "pay":
+                for c_seq, c_ts in pending:
+                    paid = ts - c_ts < within
+                    out.append((c_seq, *key, "matched" if paid else "timeout", c_ts, seq if paid else None, ts if paid else None))
+                pending = []
+        over = lambda c_ts: (c_ts + within) * 1000 < watermark
+        out += [(c_seq, *key, "timeout", c_ts, None, None) for c_seq, c_ts in pending if over(c_ts)]
+        keep = tuple(c for c in pending if not over(c[1]))
+        return out, keep or None, min(((c_ts + within) * 1000 for _, c_ts in keep), default=None)
 
-    return fn
+    return step
 
 
 def follow_ups(after: int):
