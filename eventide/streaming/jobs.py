@@ -413,14 +413,14 @@ def login_failure_alerts_stream(spark: SparkSession, base_dir: str, run: StreamR
     Each user's rows wait in state until the watermark passes them and are
     then released in event order into the run-and-pair logic.
     """
-    from eventide.streaming.stateful import failure_pairs_in_order
+    from eventide.streaming.stateful import by_bucket, failure_pairs_in_order
 
     run = run or StreamRun(spark, "login_failure_alerts_stream")
     rec = run.record(base_dir, ["login_log"])
-    rows = _events(_drop_late(run.replay(rec, "login_log"), tolerance), f"{tolerance + 1} seconds").select("user_id", "event_type", "ts", "seq", "event_time")
-    alerts = rows.groupBy("user_id").applyInPandasWithState(
-        failure_pairs_in_order(within), "user_id long, first_seq long, second_seq long, first_ts long, second_ts long",
-        "buffer string, prev_type string, prev_ts long, waiting_seq long, waiting_ts long", "append", "EventTimeTimeout",
+    rows = _events(_drop_late(run.replay(rec, "login_log"), tolerance), f"{tolerance + 1} seconds")
+    alerts = by_bucket(
+        rows, ["user_id"], ["ts", "seq", "event_type"], failure_pairs_in_order(within),
+        "user_id long, first_seq long, second_seq long, first_ts long, second_ts long",
     )
     run_available(alerts.writeStream.outputMode("append").foreachBatch(batch_writer({"alerts": lambda b: b}, run.output)), run.checkpoint)
     out = read_output(spark, run.output, "alerts")

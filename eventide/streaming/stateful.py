@@ -229,38 +229,30 @@ def _released(waiting: tuple, rows: list[tuple], watermark: int) -> tuple[list[t
     return ready, tuple(rows[len(ready):])
 
 
-def failure_pairs_in_order(within: int = 2):
-    """Login-failure alerts over a user's rows released in event order.
+def failure_pairs_in_order(within: int = 2) -> Step:
+    """Login-failure alerts over a user's rows (ts, seq, event_type) released in event order.
 
     A success ends a run of failures, and so does a gap over ``within``
     seconds between consecutive failures; inside a run failures pair up
     1st-2nd, 3rd-4th, ...
     """
 
-    def fn(key, batches, state):
-        (user_id,) = key
-        _, prev_type, prev_ts, w_seq, w_ts = state.get if state.exists else (None, None, None, None, None)
-        buffered = _buffer(state, batches, ["ts", "seq", "event_type"])
-        wm = state.getCurrentWatermarkMs()
-        ready, rest = _release(buffered, wm)
+    def step(key, rows, kept, watermark):
+        waiting, prev_type, prev_ts, first = kept or ((), None, None, None)
+        ready, rest = _released(waiting, rows, watermark)
         out = []
         for ts, seq, kind in ready:
-            if kind == "fail":
-                if prev_type == "fail" and ts - prev_ts <= within and w_seq is not None:
-                    out.append({"user_id": user_id, "first_seq": w_seq, "second_seq": seq, "first_ts": w_ts, "second_ts": ts})
-                    w_seq = w_ts = None
-                else:
-                    w_seq, w_ts = seq, ts
+            if kind != "fail":
+                first = None
+            elif prev_type == "fail" and ts - prev_ts <= within and first is not None:
+                out.append((*key, first[0], seq, first[1], ts))
+                first = None
             else:
-                w_seq = w_ts = None
+                first = seq, ts
             prev_type, prev_ts = kind, ts
-        state.update((json.dumps(rest), prev_type, prev_ts, w_seq, w_ts))
-        if rest:
-            state.setTimeoutTimestamp(max(rest[0][0] * 1000, wm + 1))
-        if out:
-            yield pd.DataFrame(out)
+        return out, (rest, prev_type, prev_ts, first), rest[0][0] * 1000 if rest else None
 
-    return fn
+    return step
 
 
 def level_alarm_in_order(hold: int = 5):
