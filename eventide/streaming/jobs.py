@@ -331,7 +331,7 @@ def reconcile_payments_stream(spark: SparkSession, base_dir: str, run: StreamRun
     holds the same stretch of the shared arrival clock from both streams;
     inside a batch a key's rows are taken in ``seq`` order.
     """
-    from eventide.streaming.stateful import one_waiting_row
+    from eventide.streaming.stateful import by_bucket, one_waiting_row
 
     run = run or StreamRun(spark, "reconcile_payments_stream")
     rec = run.record(base_dir, ["order_log", "receipt_log"])
@@ -341,9 +341,9 @@ def reconcile_payments_stream(spark: SparkSession, base_dir: str, run: StreamRun
     receipts = run.replay(rec, "receipt_log").filter(~F.col(END)).select(
         "tx_id", "seq", F.lit("receipt").alias("side"), "ts", F.lit(None).cast("long").alias("order_id"), "pay_channel"
     )
-    matches = pays.unionByName(receipts).groupBy("tx_id").applyInPandasWithState(
-        one_waiting_row(), "tx_id string, order_id long, pay_seq long, receipt_seq long, pay_ts long, receipt_ts long, pay_channel string",
-        "side string, seq long, ts long, order_id long, pay_channel string", "append", "NoTimeout",
+    matches = by_bucket(
+        pays.unionByName(receipts), ["tx_id"], ["seq", "side", "ts", "order_id", "pay_channel"], one_waiting_row(),
+        "tx_id string, order_id long, pay_seq long, receipt_seq long, pay_ts long, receipt_ts long, pay_channel string", timers=False,
     )
     run_available(matches.writeStream.outputMode("append").foreachBatch(batch_writer({"matches": lambda b: b}, run.output)), run.checkpoint)
     out = read_output(spark, run.output, "matches")

@@ -141,34 +141,21 @@ def order_tracker(timeout: int = 900) -> Step:
     return step
 
 
-def one_waiting_row():
-    """At most one waiting row per transaction id; a row of the other side matches and clears it."""
+def one_waiting_row() -> Step:
+    """At most one waiting row (seq, side, ts, order_id, pay_channel) per transaction id; a row of the other side matches and clears it."""
 
-    def fn(key, batches, state):
-        (tx_id,) = key
-        waiting = tuple(state.get) if state.exists else None
-        rows = _rows(batches)
+    def step(key, rows, waiting, watermark):
         out = []
-        if not rows.empty:
-            for side, seq, ts, order_id, channel in rows.sort_values("seq")[["side", "seq", "ts", "order_id", "pay_channel"]].itertuples(index=False):
-                row = (side, int(seq), int(ts), _int(order_id), _str(channel))
-                if waiting is not None and waiting[0] != side:
-                    pay, receipt = (waiting, row) if waiting[0] == "pay" else (row, waiting)
-                    out.append({
-                        "tx_id": tx_id, "order_id": pay[3], "pay_seq": pay[1], "receipt_seq": receipt[1],
-                        "pay_ts": pay[2], "receipt_ts": receipt[2], "pay_channel": receipt[4],
-                    })
-                    waiting = None
-                else:
-                    waiting = row
-        if waiting is None:
-            state.remove()
-        else:
-            state.update(waiting)
-        if out:
-            yield pd.DataFrame(out)
+        for row in sorted(rows, key=lambda r: r[0]):
+            if waiting is not None and waiting[1] != row[1]:
+                pay, receipt = (waiting, row) if waiting[1] == "pay" else (row, waiting)
+                out.append((*key, pay[3], pay[0], receipt[0], pay[2], receipt[2], receipt[4]))
+                waiting = None
+            else:
+                waiting = row
+        return out, waiting, None
 
-    return fn
+    return step
 
 
 def create_then_pay(within: int = 900) -> Step:
