@@ -434,15 +434,14 @@ def rising_level_alarm_stream(spark: SparkSession, base_dir: str, run: StreamRun
     in event order; a timer at each anchor's deadline raises the alarm when no
     fall came in time. Alarm times are also written to a side output.
     """
-    from eventide.streaming.stateful import level_alarm_in_order
+    from eventide.streaming.stateful import by_bucket, level_alarm_in_order
 
     run = run or StreamRun(spark, "rising_level_alarm_stream")
     rec = run.record(base_dir, ["sensor_readings"])
     rows = _events(_drop_late(run.replay(rec, "sensor_readings"), tolerance), f"{tolerance + 1} seconds", F.col("vc").isNotNull())
-    rows = rows.dropDuplicates(["seq", "event_time"]).select("sensor_id", "ts", "seq", "vc", "event_time")
-    alarms = rows.groupBy("sensor_id").applyInPandasWithState(
-        level_alarm_in_order(hold), "sensor_id string, anchor_seq long, anchor_ts long, anchor_vc int",
-        "buffer string, prev_vc int, anchor_seq long, anchor_ts long, anchor_vc int", "append", "EventTimeTimeout",
+    alarms = by_bucket(
+        rows.dropDuplicates(["seq", "event_time"]), ["sensor_id"], ["ts", "seq", "vc"], level_alarm_in_order(hold),
+        "sensor_id string, anchor_seq long, anchor_ts long, anchor_vc int",
     )
     outputs = {
         "alarms": lambda b: b,

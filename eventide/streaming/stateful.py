@@ -15,7 +15,6 @@ import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,28 +71,6 @@ def by_bucket(rows: DataFrame, keys: list[str], columns: list[str], step: Step,
     return dealt.groupBy("_bucket").applyInPandasWithState(run, schema, "kept binary", "append", "EventTimeTimeout" if timers else "NoTimeout")
 
 
-def _int(v) -> int | None:
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA else int(v)
-
-
-def _str(v) -> str | None:
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
-
-
-def _buffer(state, batches, columns: list[str]) -> list[list]:
-    buffered = json.loads(state.get[0]) if state.exists and state.get[0] else []
-    rows = _rows(batches)
-    if not rows.empty:
-        buffered.extend([[_int(v) if c != "event_type" else v for c, v in zip(columns, rec)] for rec in rows[columns].itertuples(index=False)])
-    buffered.sort(key=lambda r: (r[0], r[1]))
-    return buffered
-
-
-def _release(buffered: list[list], wm_ms: int) -> tuple[list[list], list[list]]:
-    ready = [r for r in buffered if r[0] * 1000 <= wm_ms]
-    return ready, buffered[len(ready):]
-
-
 def cap_counter(cap: int, keep_days: int) -> Step:
     """Number a (user, ad, day)'s clicks, rows of (seq,), in arrival order: 1..cap pass, cap + 1 warns, the rest drop.
 
@@ -242,42 +219,33 @@ def failure_pairs_in_order(within: int = 2) -> Step:
     return step
 
 
-def level_alarm_in_order(hold: int = 5):
-    """Rising-level alarms over a sensor's readings released in event order.
+def level_alarm_in_order(hold: int = 5) -> Step:
+    """Rising-level alarms over a sensor's readings (ts, seq, vc) released in event order.
 
     An anchor is the first reading, a strict fall, or the first reading after
     a deadline; it alarms at ``anchor + hold`` unless a fall comes at or
     before then. The deadline is an event-time timer.
     """
 
-    def fn(key, batches, state):
-        (sensor_id,) = key
-        _, prev_vc, a_seq, a_ts, a_vc = state.get if state.exists else (None, None, None, None, None)
-        buffered = _buffer(state, batches, ["ts", "seq", "vc"])
-        wm = state.getCurrentWatermarkMs()
-        ready, rest = _release(buffered, wm)
+    def step(key, rows, kept, watermark):
+        waiting, prev_vc, anchor = kept or ((), None, None)
+        ready, rest = _released(waiting, rows, watermark)
         out = []
-
-        def alarm():
-            out.append({"sensor_id": sensor_id, "anchor_seq": a_seq, "anchor_ts": a_ts, "anchor_vc": a_vc})
-
-        for ts, seq, vc in ready:
-            if a_seq is None:
-                a_seq, a_ts, a_vc = seq, ts, vc
-            elif ts > a_ts + hold:
+        alarm = lambda: out.append((*key, anchor[1], anchor[0], anchor[2]))
+        for reading in ready:
+            ts, _, vc = reading
+            if anchor is None:
+                anchor = reading
+            elif ts > anchor[0] + hold:
                 alarm()
-                a_seq, a_ts, a_vc = seq, ts, vc
+                anchor = reading
             elif prev_vc is not None and vc < prev_vc:
-                a_seq, a_ts, a_vc = seq, ts, vc
+                anchor = reading
             prev_vc = vc
-        if a_seq is not None and (a_ts + hold) * 1000 <= wm:
+        if anchor is not None and (anchor[0] + hold) * 1000 <= watermark:
             alarm()
-            a_seq = a_ts = a_vc = None
-        state.update((json.dumps(rest), prev_vc, a_seq, a_ts, a_vc))
-        timers = [r[0] * 1000 for r in rest[:1]] + ([(a_ts + hold) * 1000] if a_seq is not None else [])
-        if timers:
-            state.setTimeoutTimestamp(max(min(timers), wm + 1))
-        if out:
-            yield pd.DataFrame(out)
+            anchor = None
+        timers = [r[0] * 1000 for r in rest[:1]] + ([(anchor[0] + hold) * 1000] if anchor else [])
+        return out, (rest, prev_vc, anchor), min(timers, default=None)
 
-    return fn
+    return step
