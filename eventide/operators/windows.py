@@ -8,6 +8,9 @@ lies wholly inside every window that touches it. Counting per pane first and
 then fanning each pane's partial result out to its ``size / slide`` windows does
 the fan-out on pre-aggregated rows instead of raw events (for 10 min / 5 s
 windows that is 120 copies per pane group, not per event).
+
+Plain counts need no copies at all: ``sliding_counts`` walks the times at which a
+key's count changes and writes each window once.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import ceil_to, epoch_seconds, floor_to
@@ -102,6 +105,56 @@ def sliding_aggregate(
     return merged.select(*keys, *window_bounds(F.col("_w"), size, to_time), *pane_aggs)
 
 
+#: Counts of windows that one task ranks, about.
+RANKED_PER_TASK = 2_000_000
+
+
+def ranking_tasks(events: int, size: int, slide: int) -> int:
+    """How many tasks rank the windows of so many events, so that each sorts its share in memory."""
+    return max(1, math.ceil(events * math.ceil(size / slide) / RANKED_PER_TASK))
+
+
+def counts_of_spans(
+    spans: DataFrame, keys: list[str], size: int, slide: int, within: list[str] | None = None, tasks: int | None = None
+) -> DataFrame:
+    """Counts per key and window start, from spans of windows: ``cnt`` events in every window from ``_first`` to ``_last``.
+
+    A key's count only changes where a span begins or ends. So each span is shuffled once or twice, not once for
+    each of its windows, and a running sum over the changes gives the count of every window up to the next change.
+    Time is cut into stretches as long as a window, so that no task walks all of a key's time. Returns the keys,
+    ``_stretch``, ``_w`` (the start) and ``cnt``.
+
+    ``within``: those of the keys that windows are ranked by. All counts of a window and these keys then come from one
+    task, and a ranking by ``_stretch``, ``_w`` and these keys needs no further shuffle. ``tasks`` sets their number.
+    """
+    step = F.lit(slide).cast("long")
+    stretch = math.ceil(size / slide) * slide
+    touched = F.sequence(floor_to("_first", stretch), floor_to("_last", stretch), F.lit(stretch).cast("long"))
+    cut = spans.where("_first <= _last").select(*keys, "_first", "_last", "cnt", F.explode(touched).alias("_stretch"))
+    together = [*(keys if within is None else within), "_stretch"]
+    dealt = cut.repartition(tasks, *together) if tasks else cut.repartition(*together)
+    begins = F.struct(F.greatest("_first", "_stretch").alias("_at"), F.col("cnt").alias("_change"))
+    ends = F.struct(F.least(F.col("_last") + step, F.col("_stretch") + F.lit(stretch)).alias("_at"), (-F.col("cnt")).alias("_change"))
+    changes = dealt.select(*keys, "_stretch", F.explode(F.array(begins, ends)).alias("_c")).select(*keys, "_stretch", "_c.*")
+    in_time = Window.partitionBy("_stretch", *keys).orderBy("_at")
+    so_far = F.sum("_change").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    held = changes.select(*keys, "_stretch", "_at", so_far.alias("cnt"), F.lead("_at").over(in_time).alias("_next"))
+    # Of changes at the same time, only the last one has a later change next to it, and its sum holds them all.
+    held = held.where((F.col("_next") > F.col("_at")) & (F.col("cnt") > 0))
+    return held.select(*keys, "_stretch", F.explode(F.sequence("_at", F.col("_next") - step, step)).alias("_w"), "cnt")
+
+
+def sliding_counts(
+    df: DataFrame, keys: list[str], ts: str, size: int, slide: int, within: list[str] | None = None, tasks: int | None = None
+) -> DataFrame:
+    """Rows per key and sliding window, for windows that hold rows; see ``counts_of_spans`` for the columns."""
+    pane = pane_length(size, slide)
+    panes = df.where(F.col(ts).isNotNull()).groupBy(*keys, floor_to(ts, pane).alias("_pane")).agg(F.count(F.lit(1)).alias("cnt"))
+    first = ceil_to(F.col("_pane") + F.lit(pane - size), slide)
+    spans = panes.select(*keys, first.alias("_first"), floor_to("_pane", slide).alias("_last"), "cnt")
+    return counts_of_spans(spans, keys, size, slide, within, tasks)
+
+
 def tumbling_aggregate(
     df: DataFrame, keys: list[str], ts: str, size: int, aggs: dict[str, Column]
 ) -> DataFrame:

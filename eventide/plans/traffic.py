@@ -18,8 +18,8 @@ from eventide.operators.prefix import bucket_by, running, running_count
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import (
     gap_sessions,
-    sliding_aggregate,
     sliding_aggregate_by_start,
+    sliding_counts,
     tumbling_aggregate,
     window_bounds,
 )
@@ -78,8 +78,8 @@ def category_hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
 def item_views(spark: SparkSession, base_dir: str, size: int = HOUR, slide: int = 180) -> DataFrame:
     """Page views per item in every 1-hour window sliding by 3 minutes, unranked."""
     views = view_events(read_table(spark, base_dir, "user_behavior"), "item_id", "ts")
-    counts = sliding_aggregate(views, ["item_id"], "ts", size, slide, {"cnt": F.count(F.lit(1))})
-    return counts.select("window_start", "window_end", "item_id", "cnt")
+    counts = sliding_counts(views, ["item_id"], "ts", size, slide)
+    return counts.select(*window_bounds(F.col("_w"), size), "item_id", "cnt")
 
 
 # ---------------------------------------------------------------- page views
@@ -101,8 +101,8 @@ def page_views_running(spark: SparkSession, base_dir: str) -> DataFrame:
 def windowed_page_views(spark: SparkSession, base_dir: str, size: int = HOUR, slide: int = 300) -> DataFrame:
     """Page views in every 1-hour window sliding by 5 minutes."""
     views = view_events(read_table(spark, base_dir, "user_behavior"), "ts")
-    counts = sliding_aggregate(views, [], "ts", size, slide, {"pv": F.count(F.lit(1))})
-    return counts.select("window_start", "window_end", "pv")
+    counts = sliding_counts(views, [], "ts", size, slide)
+    return counts.select(*window_bounds(F.col("_w"), size), F.col("cnt").alias("pv"))
 
 
 # ---------------------------------------------------------------- visitors
