@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import sliding_aggregate_by_start, tumbling_aggregate, window_bounds
+from eventide.operators.windows import ranking_tasks, sliding_counts, tumbling_aggregate, window_bounds
 from eventide.sources.access_log import ParsedLog, parse_access_lines
 from eventide.sources.tables import read_table
 
@@ -30,9 +30,9 @@ def parse_access_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame
 def url_ranking(requests: DataFrame, size: int = 600, slide: int = 5, n: int | None = None) -> DataFrame:
     """Rank urls by hits in each sliding window, ties to the smaller url; ``n=None`` keeps all."""
     timed = requests.select("url", F.unix_seconds("event_time").alias("_t"))
-    counts = sliding_aggregate_by_start(timed, ["url"], "_t", size, slide, {"cnt": F.count(F.lit(1))})
-    # Ranked on the window start the counts are clustered by: no further shuffle.
-    ranked = top_n(counts, ["_w"], [F.col("cnt").desc(), F.col("url")], n)
+    # A task has all urls of a window, so the ranking needs no further shuffle.
+    counts = sliding_counts(timed, ["url"], "_t", size, slide, [], ranking_tasks(requests.count(), size, slide))
+    ranked = top_n(counts, ["_stretch", "_w"], [F.col("cnt").desc(), F.col("url")], n)
     return ranked.select(*window_bounds(F.col("_w"), size), "rank", "url", "cnt")
 
 
