@@ -18,7 +18,7 @@ from eventide.operators.prefix import bucket_by, running, running_count
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import (
     gap_sessions,
-    sliding_aggregate_by_start,
+    ranking_tasks,
     sliding_counts,
     tumbling_aggregate,
     window_bounds,
@@ -49,13 +49,14 @@ def hot_items_from(
 ) -> DataFrame:
     """Top ``n`` viewed items per sliding window (and per ``keys``), ties to the smaller item.
 
-    Filter at the scan, one shuffle to drop copies, a per-pane partial count, the
-    fan-out of pane counts to windows, counted per window and item, and a
-    ranking that sends on the top ``n`` of each task only.
+    Filter at the scan, one shuffle to drop copies, a per-pane partial count, and
+    the counts of each window. With ``keys``, a task has all items of a window and
+    key and ranks them; without, it sends on its top ``n`` of a window only.
     """
     views = view_events(behavior, "item_id", "ts", *keys)
-    counts = sliding_aggregate_by_start(views, [*keys, "item_id"], "ts", size, slide, {"cnt": F.count(F.lit(1))})
-    ranked = top_n(counts, ["_w", *keys], [F.col("cnt").desc(), F.col("item_id")], n)
+    tasks = ranking_tasks(behavior.count(), size, slide)
+    counts = sliding_counts(views, [*keys, "item_id"], "ts", size, slide, list(keys) or None, tasks)
+    ranked = top_n(counts, ["_stretch", "_w", *keys] if keys else ["_w"], [F.col("cnt").desc(), F.col("item_id")], n)
     return ranked.select(*window_bounds(F.col("_w"), size), *keys, "rank", "item_id", "cnt")
 
 
