@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import utc_day
 from eventide.operators.prefix import bucket_by, running, running_count
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import sliding_aggregate_by_start, window_bounds
+from eventide.operators.windows import ranking_tasks, sliding_counts, window_bounds
 from eventide.sources.tables import once_per_seq, read_table
 
 HOUR = 3600
@@ -40,7 +40,7 @@ def top_pairs_per_window(
 
     Ties go to the smaller pair, compared column by column.
     """
-    counts = sliding_aggregate_by_start(clicks, pair, "ts", size, slide, {"cnt": F.count(F.lit(1))})
+    counts = sliding_counts(clicks, pair, "ts", size, slide, tasks=ranking_tasks(clicks.count(), size, slide))
     ranked = top_n(counts, ["_w"], [F.col("cnt").desc(), *[F.col(k) for k in pair]], n)
     return ranked.select(*window_bounds(F.col("_w"), size), "rank", *pair, "cnt")
 
