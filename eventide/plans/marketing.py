@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_millis, epoch_seconds
-from eventide.operators.windows import sliding_aggregate
+from eventide.operators.windows import sliding_counts, window_bounds
 from eventide.sources.tables import once_per_seq, read_table
 
 
@@ -19,8 +19,8 @@ def channel_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def channel_stats_windowed(spark: SparkSession, base_dir: str, size: int = 3_600_000, slide: int = 5_000) -> DataFrame:
     """Marketing events per (behaviour, channel) in 1-hour windows sliding by 5 seconds; times are milliseconds."""
     events = read_table(spark, base_dir, "marketing_events")
-    counts = sliding_aggregate(events, ["behavior", "channel"], "ts", size, slide, {"cnt": F.count(F.lit(1))}, to_time=epoch_millis)
-    return counts.select("window_start", "window_end", "behavior", "channel", "cnt")
+    counts = sliding_counts(events, ["behavior", "channel"], "ts", size, slide)
+    return counts.select(*window_bounds(F.col("_w"), size, epoch_millis), "behavior", "channel", "cnt")
 
 
 ACTIVITY_COLUMNS = ["source", "seq", "user_id", "event_time", "action"]

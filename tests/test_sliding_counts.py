@@ -23,7 +23,7 @@ def test_equal_to_a_plain_count(spark, size, slide, within):
     assert len(found) == len(expected) and dict(found) == expected
 
 
-@pytest.mark.parametrize("name", ["item_views", "hot_urls", "category_hot_items"])
+@pytest.mark.parametrize("name", ["item_views", "hot_urls", "category_hot_items", "channel_stats_windowed"])
 def test_windows_are_not_shuffled_one_by_one(spark, small_dir, name):
     plan = JOBS[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     after_copying = plan[:plan.index("Generate explode(sequence(")]
