@@ -10,18 +10,22 @@ timers are needed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.text import space_tokens
 from eventide.functions.time import ceil_to, epoch_seconds, floor_to
+from eventide.operators.ranking import top_n
+from eventide.operators.windows import counts_of_spans, ranking_tasks, window_bounds
 from eventide.session import work_dir
 from eventide.sources.access_log import parse_access_lines
 from eventide.sources.tables import ACCESS_LOG, SCHEMAS, read_table
 from eventide.streaming import recording
 from eventide.streaming.recording import END, MAX_BEFORE
-from eventide.streaming.runner import batch_writer, latest_per_key, read_output, run_available
+from eventide.streaming.runner import BATCH, batch_writer, latest_per_key, read_output, run_available
 
 CHUNKS = 8
 # The access log as recorded for streaming: each line with the parsed time of its request.
@@ -121,48 +125,67 @@ def _open_windows(events: DataFrame, size: int, slide: int, delay: int) -> DataF
     return windowed.filter(~closed)
 
 
-def _window_counts(
+def _window_spans(
     stream: DataFrame, keys: list[str], size: int, slide: int, delay: int, keep: Column | None = None, copies: bool = True
 ) -> DataFrame:
-    """Counts per sliding window and key, with each row left out of the windows already closed when it arrived.
+    """Counts per key and span of sliding windows, each sent when its first window closes.
 
-    Each row is copied to the windows still open for it, and the end of the window
-    is the event time of the copy. A late row then keeps its copies: they lie
-    ahead of the watermark as long as their window is open. ``copies``: deliveries that
-    repeat a ``seq`` count once.
+    A row counts in the windows still open when it arrives, from the first of these to the last one that holds its
+    time. Its event time is the end of the first, which lies ahead of the watermark however late the row is. So
+    the state has one entry for a span, not one for each of its windows. ``copies``: deliveries that repeat a ``seq``
+    count once. At the end of input an empty span tells that all windows are closed.
     """
     if keep is not None:
         stream = stream.filter(F.col(END) | keep)
     still_open = ceil_to(F.col(MAX_BEFORE) - F.lit(delay + size - 1), slide)
     first = F.greatest(ceil_to(F.col("ts") - F.lit(size - 1), slide), still_open)  # a row that comes first meets no watermark
-    starts = F.when(F.col(END), F.array(F.col("ts") - F.lit(size))).when(
-        first <= floor_to("ts", slide), F.sequence(first, floor_to("ts", slide), F.lit(slide).cast("long"))
-    )
-    fanned = stream.select("seq", END, *keys, F.explode(starts).alias("_start"))
-    fanned = fanned.withColumn("_end", epoch_seconds(F.col("_start") + F.lit(size))).withWatermark("_end", f"{size + delay} seconds")
-    fanned = fanned.filter(~(F.col(END) & F.col("_end").isNotNull()))
+    behind = slide + delay
+    closes = F.when(F.col(END), F.array(F.col("ts"), F.col("ts") - F.lit(2 * behind))).otherwise(F.array(first + F.lit(size)))
+    last = F.when(~F.col(END), floor_to("ts", slide))
+    spans = stream.select("seq", "ts", END, *keys, last.alias("_last"), F.explode(closes).alias("_closes"))
+    spans = spans.filter(F.col(END) | (F.col("_closes") <= F.col("_last") + F.lit(size)))
+    moves_only = F.col(END) & (F.col("_closes") == F.col("ts"))
+    spans = spans.select("seq", *keys, "_last", moves_only.alias("_moves_only"), epoch_seconds("_closes").alias("_closes"))
+    spans = spans.withWatermark("_closes", f"{behind} seconds").filter(~(F.col("_moves_only") & F.col("_closes").isNotNull()))
     if copies:
-        fanned = fanned.dropDuplicates(["seq", "_end"])
-    counts = fanned.groupBy("_end", *keys).agg(F.count(F.lit(1)).alias("cnt"))
-    window = F.struct((F.col("_end") - F.expr(f"INTERVAL {size} SECONDS")).alias("start"), F.col("_end").alias("end"))
-    return counts.select(window.alias("w"), *keys, "cnt")
+        spans = spans.dropDuplicates(["seq", "_closes"])
+    return spans.groupBy("_closes", "_last", *keys).agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def _ranking_writer(folder: str, keys: list[str], size: int, slide: int, n: int | None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that ranks the keys of each window once it has closed, from the ``_window_spans``.
+
+    Spans that reach into windows still open are carried to the next batch. A batch that is run again replaces what it wrote.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        spans = batch.select(*keys, (F.unix_seconds("_closes") - F.lit(size)).alias("_first"), "_last", "cnt").persist()
+        try:
+            closed = F.lit(spans.agg(F.max("_first")).first()[0]).cast("long")  # the last start whose window has closed
+            known = spans.where("_last IS NOT NULL")
+            if batch_id:
+                known = known.unionByName(spark.read.schema(spans.schema).parquet(f"{folder}/open/{BATCH}={batch_id - 1}"))
+            due = known.where(F.col("_first") <= closed).withColumn("_last", F.least("_last", closed))
+            counts = counts_of_spans(due, keys, size, slide, [] if n is None else None, ranking_tasks(due.count(), size, slide))
+            ranked = top_n(counts, ["_stretch", "_w"] if n is None else ["_w"], [F.col("cnt").desc(), *[F.col(k) for k in keys]], n)
+            ranked = ranked.select(*window_bounds(F.col("_w"), size), "rank", *keys, "cnt")
+            ranked.write.mode("overwrite").parquet(f"{folder}/ranked/{BATCH}={batch_id}")
+            later = known.withColumn("_first", F.greatest("_first", closed + F.lit(slide))).where("_first <= _last")
+            later.write.mode("overwrite").parquet(f"{folder}/open/{BATCH}={batch_id}")
+        finally:
+            spans.unpersist()
+
+    return write
 
 
 def _ranked_windows(
-    spark: SparkSession, run: StreamRun, counts: DataFrame, keys: list[str], n: int | None
-) -> None:
-    """Rank each window's keys by count when the window closes (append mode emits it once)."""
-    from pyspark.sql import Window
-
-    def rank(batch: DataFrame) -> DataFrame:
-        w = Window.partitionBy("w").orderBy(F.col("cnt").desc(), *[F.col(k) for k in keys])
-        ranked = batch.withColumn("rank", F.row_number().over(w))
-        if n is not None:
-            ranked = ranked.filter(F.col("rank") <= n)
-        return ranked.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rank", *keys, "cnt")
-
-    writer = counts.writeStream.outputMode("append").foreachBatch(batch_writer({"ranked": rank}, run.output))
+    spark: SparkSession, run: StreamRun, spans: DataFrame, keys: list[str], size: int, slide: int, n: int | None
+) -> DataFrame:
+    """Each window's keys, ranked by count when the window closes; all windows of the run so far."""
+    writer = spans.writeStream.outputMode("append").foreachBatch(_ranking_writer(run.output, keys, size, slide, n))
     run_available(writer, run.checkpoint)
+    return read_output(spark, run.output, "ranked").select("window_start", "window_end", "rank", *keys, "cnt")
 
 
 def _top_keys_stream(
@@ -171,9 +194,8 @@ def _top_keys_stream(
 ) -> DataFrame:
     run = run or StreamRun(spark, job)
     rec = run.record(base_dir, [table])
-    counts = _window_counts(run.replay(rec, table), keys, size, slide, delay, keep)
-    _ranked_windows(spark, run, counts, keys, n)
-    return read_output(spark, run.output, "ranked").drop("batch_id")
+    spans = _window_spans(run.replay(rec, table), keys, size, slide, delay, keep)
+    return _ranked_windows(spark, run, spans, keys, size, slide, n)
 
 
 def hot_items_stream(spark: SparkSession, base_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -181,17 +203,15 @@ def hot_items_stream(spark: SparkSession, base_dir: str, run: StreamRun | None =
 
     Each window is emitted once, after the watermark passes its end.
     """
-    out = _top_keys_stream(
+    return _top_keys_stream(
         spark, base_dir, "hot_items_stream", "user_behavior", ["item_id"], 3600, 180, 3, 3,
         keep=F.col("behavior") == "pv", run=run,
     )
-    return out.select("window_start", "window_end", "rank", "item_id", "cnt")
 
 
 def hot_ads_by_province_stream(spark: SparkSession, base_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Top 3 (province, ad) pairs per 1-hour window sliding by 5 minutes, 3 s disorder tolerance."""
-    out = _top_keys_stream(spark, base_dir, "hot_ads_by_province_stream", "ad_click_log", ["province", "ad_id"], 3600, 300, 3, 3, run=run)
-    return out.select("window_start", "window_end", "rank", "province", "ad_id", "cnt")
+    return _top_keys_stream(spark, base_dir, "hot_ads_by_province_stream", "ad_click_log", ["province", "ad_id"], 3600, 300, 3, 3, run=run)
 
 
 def hot_urls_stream(spark: SparkSession, base_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -213,10 +233,8 @@ def hot_urls_stream(spark: SparkSession, base_dir: str, run: StreamRun | None =
     run_available(quarantine, f"{run.checkpoint}/quarantine")
 
     urls = stream.filter(F.col("ts").isNotNull()).withColumn("url", F.split(F.col("line"), " ", -1).getItem(6))
-    counts = _window_counts(urls, ["url"], 600, 5, 60, copies=False)
-    _ranked_windows(spark, StreamRun(spark, "hot_urls_stream", run.base + "/ranking"), counts, ["url"], None)
-    out = read_output(spark, run.base + "/ranking/output", "ranked").drop("batch_id")
-    return out.select("window_start", "window_end", "rank", "url", "cnt")
+    spans = _window_spans(urls, ["url"], 600, 5, 60, copies=False)
+    return _ranked_windows(spark, StreamRun(spark, "hot_urls_stream", run.base + "/ranking"), spans, ["url"], 600, 5, None)
 
 
 def windowed_visitors_stream(spark: SparkSession, base_dir: str, run: StreamRun | None = None) -> DataFrame:
