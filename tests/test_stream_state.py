@@ -9,7 +9,7 @@ from eventide.streaming.jobs import _window_spans
 ROW = "seq long, k string, ts long, max_ts_before long, end_of_input boolean"
 
 
-@pytest.mark.parametrize(("size", "slide", "delay"), [(600, 5, 60), (3600, 180, 3)])
+@pytest.mark.parametrize(("size", "slide", "delay"), [(600, 5, 60), (3600, 180, 3), (3600, 300, 3)])
 def test_a_row_is_one_span_of_windows(spark, size, slide, delay):
     late = (3, "late", 7200, 7200 + size // 2 + delay, False)  # half of its windows have closed
     rows = [(1, "first", 7200, None, False), (1, "first", 7200, None, False), (2, "closed", 7200, 7200 + size + delay, False), late]
