@@ -11,13 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import ceil_to, epoch_seconds, floor_to
 from eventide.streaming.jobs import StreamRun, _events
-from eventide.streaming.processors import FailureCounts, ReceiptPairs, SilenceWatch
+from eventide.streaming.processors import FAILURES, RECEIPTS, SILENCES, BucketSteps, failure_counts, receipt_pairs, silence_watch
 from eventide.streaming.recording import END
 from eventide.streaming.runner import BATCH, batch_writer, latest_per_key, read_output, run_available
+from eventide.streaming.stateful import BUCKETS, Step
 
 #: How long a delivery that repeats a ``seq`` may come after the first one.
 REPEATS_WITHIN = "7 days"
@@ -83,13 +84,14 @@ def page_views_stream(spark: SparkSession, base_dir: str, run: StreamRun | None
 
 # ---------------------------------------------------------------- state per key
 
-def _reports(run: StreamRun, rows: DataFrame, keys: list[str], processor: StatefulProcessor) -> DataFrame:
-    """All reports that ``processor`` makes of ``rows``, with the batch of each."""
+def _reports(run: StreamRun, rows: DataFrame, keys: list[str], columns: list[str], step: Step, report: str) -> DataFrame:
+    """All reports that ``step`` makes of ``columns`` of the rows, with the batch of each."""
     # Keyed state and timers need this store.
     run.spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    reports = rows.groupBy(*keys).transformWithStateInPandas(processor, processor.REPORT, "Append", "EventTime")
+    dealt = rows.select(F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).alias("_bucket"), *keys, *columns)
+    reports = dealt.groupBy("_bucket").transformWithStateInPandas(BucketSteps(keys, columns, step, report), report, "Append", "EventTime")
     run_available(reports.writeStream.outputMode("append").foreachBatch(batch_writer({"reports": lambda b: b}, run.output)), run.checkpoint)
-    return read_output(run.spark, run.output, "reports", processor.REPORT)
+    return read_output(run.spark, run.output, "reports", report)
 
 
 def failing_ips_stream(spark: SparkSession, base_dir: str, run: StreamRun | None = None, size: int = 3600, delay: int = 10, keep_days: int = 366) -> DataFrame:
@@ -101,7 +103,7 @@ def failing_ips_stream(spark: SparkSession, base_dir: str, run: StreamRun | None
     logins = run.replay(run.record(base_dir, ["login_log"], stamped=False), "login_log")
     failures = _events(logins, f"{delay} seconds", (F.col("event_type") == "fail") & F.col("ip").isNotNull())
     rows = failures.select(floor_to("ts", size).alias("start"), "ip", "user_id")
-    last = latest_per_key(_reports(run, rows, ["start", "ip"], FailureCounts(size, keep_days)), ["start", "ip"], [BATCH])
+    last = latest_per_key(_reports(run, rows, ["start", "ip"], ["user_id"], failure_counts(size, keep_days), FAILURES), ["start", "ip"], [BATCH])
     return last.select(epoch_seconds("start").alias("window_start"), epoch_seconds(F.col("start") + F.lit(size)).alias("window_end"), "ip", "failures", "users")
 
 
@@ -110,7 +112,7 @@ def silent_sensors_stream(spark: SparkSession, base_dir: str, run: StreamRun | N
     run = run or StreamRun(spark, "silent_sensors_stream")
     readings = run.replay(run.record(base_dir, ["sensor_readings"], stamped=False), "sensor_readings")
     rows = _events(readings, f"{delay} seconds").select("sensor_id", "ts", "seq")
-    last = latest_per_key(_reports(run, rows, ["sensor_id"], SilenceWatch(gap)), ["last_seq"], [BATCH]).where("holds")
+    last = latest_per_key(_reports(run, rows, ["sensor_id"], ["ts", "seq"], silence_watch(gap), SILENCES), ["last_seq"], [BATCH]).where("holds")
     times = [epoch_seconds(c).alias(name) for c, name in (("last_ts", "last_time"), (F.col("last_ts") + F.lit(gap), "alarm_time"), ("back_ts", "back_time"))]
     return last.select("sensor_id", "last_seq", *times)
 
@@ -130,7 +132,7 @@ def receipts_with_pays_stream(spark: SparkSession, base_dir: str, run: StreamRun
     rows = pays.select(
         "tx_id", F.explode(F.array(own - F.lit(bound), own, own + F.lit(bound))).alias("start"), "seq", "ts", F.lit(True).alias("is_pay"), F.col("order_id").cast("string").alias("detail")
     ).unionByName(receipts.select("tx_id", own.alias("start"), "seq", "ts", F.lit(False).alias("is_pay"), F.col("pay_channel").alias("detail")))
-    reports = _reports(run, rows, ["tx_id", "start"], ReceiptPairs(bound, bound, keep_days))
+    reports = _reports(run, rows, ["tx_id", "start"], ["seq", "ts", "is_pay", "detail"], receipt_pairs(bound, bound, keep_days), RECEIPTS)
     last = latest_per_key(reports, ["receipt_seq", "pay_seq"], [BATCH]).where("holds")
     return last.select(
         "receipt_seq", "tx_id", "pay_channel", epoch_seconds("receipt_ts").alias("receipt_time"), F.col("order_id").cast("long").alias("order_id"), "pay_seq", epoch_seconds("pay_ts").alias("pay_time")

@@ -1,61 +1,89 @@
-"""Per-key state that outlives its reports, for ``transformWithStateInPandas``.
+"""State per key that outlives its reports, for ``transformWithStateInPandas``.
 
-Reports are sent by event-time timers, and rows that arrive later correct or withdraw
-them. The rows given to these processors carry no event-time column, so Spark drops none of them as late.
+Reports are sent when event time reaches them, and rows that arrive later correct or withdraw them. The rows given
+to ``BucketSteps`` carry no event-time column, so Spark drops none of them as late. Keys share the state of a bucket, as in
+``stateful``: a call of Python for every key, and one for each of its entries in the state, take longer than the work.
 """
 
 from __future__ import annotations
 
+import pickle
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-DAY = 86400
-
+from eventide.operators.udx import frame_of
+from eventide.streaming.stateful import Step, _tuples
 
-class FailureCounts(StatefulProcessor):
-    """Failures and distinct users of one (hour start, ip), reported when the hour closes and at every later failure.
+DAY = 86400
 
-    Each user is an entry of its own in the state, so one more failure doesn't rewrite the others.
-    ``keep_days`` after its hour the state is dropped.
-    """
 
-    REPORT = "start long, ip string, failures long, users long"
+class BucketSteps(StatefulProcessor):
+    """Calls ``step`` for each key of a bucket that has new rows, or whose time has come."""
 
-    def __init__(self, size: int, keep_days: int) -> None:
-        self.size, self.keep = size, keep_days * DAY
+    def __init__(self, keys: list[str], columns: list[str], step: Step, report: str) -> None:
+        self.keys, self.columns, self.step, self.report = keys, columns, step, T.StructType.fromDDL(report)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.users = handle.getMapState("users", "user_id long", "failures long")
-        self.totals = handle.getValueState("totals", "failures long, users long")
-
-    def _report(self, key: tuple) -> pd.DataFrame:
-        return pd.DataFrame([(*key, *self.totals.get())], columns=["start", "ip", "failures", "users"])
+        self.kept = handle.getValueState("kept", "kept binary")
+
+    def _call(self, arrived: dict[tuple, list[tuple]], watermark: int) -> Iterator[pd.DataFrame]:
+        kept = pickle.loads(self.kept.get()[0]) if self.kept.exists() else {}
+        for key, (_, timer) in kept.items():
+            if timer is not None and timer <= watermark:
+                arrived[key]  # called without rows, unless some came
+        sent = []
+        for key, rows in arrived.items():
+            out, keep, timer = self.step(key, rows, kept.pop(key, (None, None))[0], watermark)
+            sent += out
+            if keep is not None:
+                kept[key] = keep, timer
+        self.kept.update((pickle.dumps(kept),))
+        due = min((timer for _, timer in kept.values() if timer is not None), default=None)
+        if due is not None:
+            self.handle.registerTimer(due)
+        if sent:
+            yield frame_of(sent, self.report)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        failures, users = self.totals.get() if self.totals.exists() else (0, 0)
-        for user, n in pd.concat(list(rows))["user_id"].value_counts().items():
-            before = self.users.getValue((user,))[0] if self.users.containsKey((user,)) else 0
-            self.users.updateValue((user,), (before + int(n),))
-            failures, users = failures + int(n), users + (before == 0)
-        self.totals.update((failures, users))
-        end = key[0] + self.size
-        if end * 1000 <= timerValues.getCurrentWatermarkInMs():
-            yield self._report(key)
-        else:
-            self.handle.registerTimer(end * 1000)
-        self.handle.registerTimer((end + self.keep) * 1000)
+        arrived = defaultdict(list)
+        for pdf in rows:
+            for of, row in zip(_tuples(pdf, self.keys), _tuples(pdf, self.columns)):
+                arrived[of].append(row)
+        yield from self._call(arrived, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if expiredTimerInfo.getExpiryTimeInMs() == (key[0] + self.size) * 1000:
-            yield self._report(key)
-        else:
-            self.users.clear()
-            self.totals.clear()
+        yield from self._call(defaultdict(list), timerValues.getCurrentWatermarkInMs())
+
+
+FAILURES = "start long, ip string, failures long, users long"
+
+
+def failure_counts(size: int, keep_days: int) -> Step:
+    """Failures, rows of (user_id,), and distinct users of one (hour start, ip), reported when the hour closes and at every later failure.
+
+    ``keep_days`` after its hour the state is dropped.
+    """
+
+    def step(key, rows, kept, watermark):
+        failures, users, reported = kept or (0, set(), False)
+        end, dropped = (int(key[0]) + size) * 1000, (int(key[0]) + size + keep_days * DAY) * 1000
+        new = [user for (user,) in rows if user is not None]
+        failures += len(new)
+        users.update(new)
+        closed = end <= watermark
+        out = [(*key, failures, len(users))] if closed and (rows or not reported) else []
+        if not rows and dropped <= watermark:
+            return out, None, None
+        return out, (failures, users, closed), dropped if closed else end
+
+    return step
 
 
 def joined_runs(runs: np.ndarray, gap: int) -> np.ndarray:
@@ -67,129 +95,97 @@ def joined_runs(runs: np.ndarray, gap: int) -> np.ndarray:
     return np.column_stack([runs[first, 0], runs[last, 1:]])
 
 
-class SilenceWatch(StatefulProcessor):
-    """Silences of one sensor: stretches of more than ``gap`` seconds after a reading.
-
-    The state holds runs of readings without a silence, not the readings, in an entry for each
-    day on which runs start. A silence is reported by a timer ``gap`` seconds after its last
-    reading. Later readings change its end, or withdraw it.
-    """
-
-    REPORT = "sensor_id string, last_seq long, last_ts long, back_ts long, holds boolean"
+SILENCES = "sensor_id string, last_seq long, last_ts long, back_ts long, holds boolean"
 
-    def __init__(self, gap: int) -> None:
-        self.gap = gap
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.days = handle.getMapState("runs", "day long", "runs binary")
 
-    def _around(self, first: int, last: int) -> tuple[list[int], np.ndarray]:
-        """The runs that start on the days of these times, on the nearest day before, and on the nearest after."""
-        days = sorted(day for (day,) in self.days.keys())
-        days = days[max(bisect_left(days, first // DAY) - 1, 0):bisect_right(days, last // DAY) + 1]
-        runs = [np.frombuffer(self.days.getValue((day,))[0], dtype=np.int64) for day in days]
-        return days, np.concatenate([*runs, np.empty(0, dtype=np.int64)]).reshape(-1, 3)
+def _around(days: dict[int, bytes], first: int, last: int) -> tuple[list[int], np.ndarray]:
+    """The runs that start on the days of these times, on the nearest day before, and on the nearest after."""
+    near = sorted(days)
+    near = near[max(bisect_left(near, first // DAY) - 1, 0):bisect_right(near, last // DAY) + 1]
+    runs = [np.frombuffer(days[day], dtype=np.int64) for day in near]
+    return near, np.concatenate([*runs, np.empty(0, dtype=np.int64)]).reshape(-1, 3)
 
-    @staticmethod
-    def _silences(runs: np.ndarray) -> dict[int, tuple[int, int | None]]:
-        """By the seq of the reading before it: that reading's time, and that of the next reading."""
-        return {seq: (end, back) for (_, end, seq), back in zip(runs.tolist(), [*runs[1:, 0].tolist(), None])}
 
-    def _reports(self, key: tuple, silences: list[tuple]) -> Iterator[pd.DataFrame]:
-        if silences:
-            out = pd.DataFrame([(key[0], *s) for s in silences], columns=["sensor_id", "last_seq", "last_ts", "back_ts", "holds"])
-            yield out.astype({"back_ts": "Int64"})
+def _silences(runs: np.ndarray) -> dict[int, tuple[int, int | None]]:
+    """By the seq of the reading before it: that reading's time, and that of the next reading."""
+    return {seq: (end, back) for (_, end, seq), back in zip(runs.tolist(), [*runs[1:, 0].tolist(), None])}
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(rows))[["ts", "ts", "seq"]].to_numpy(dtype=np.int64)
-        days, before = self._around(int(new[:, 0].min()), int(new[:, 0].max()))
-        after = joined_runs(np.concatenate([before, new]), self.gap)
-        for day in {*days, *(after[:, 0] // DAY).tolist()}:
-            runs = after[after[:, 0] // DAY == day]
-            if len(runs):
-                self.days.updateValue((day,), (runs.tobytes(),))
-            else:
-                self.days.removeKey((day,))
-        old, now, reached = self._silences(before), self._silences(after), timerValues.getCurrentWatermarkInMs()
-        out = [(seq, end, None, False) for seq, (end, _) in old.items() if seq not in now]
-        for seq, (end, back) in now.items():
-            if old.get(seq) != (end, back):
-                alarm = (end + self.gap) * 1000
-                if alarm <= reached:
-                    out.append((seq, end, back, True))
-                else:
-                    self.handle.registerTimer(alarm)
-        yield from self._reports(key, out)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        end = expiredTimerInfo.getExpiryTimeInMs() // 1000 - self.gap
-        _, runs = self._around(end, end)
-        yield from self._reports(key, [(seq, last, back, True) for seq, (last, back) in self._silences(runs).items() if last == end])
+def silence_watch(gap: int) -> Step:
+    """Silences of one sensor: stretches of more than ``gap`` seconds after a reading, a row of (ts, seq).
 
+    Kept are runs of readings without a silence, not the readings, by the day on which they start, and the
+    ends of runs whose silence isn't due yet. A silence is reported ``gap`` seconds after its last reading. Later
+    readings change its end, or withdraw it.
+    """
 
-class ReceiptPairs(StatefulProcessor):
-    """Receipts of one transaction and hour, with the pays at most ``bound`` seconds from them.
+    def step(key, rows, kept, watermark):
+        days, waiting = kept or ({}, set())
+        out = []
+        if rows:
+            new = np.array([(ts, ts, seq) for ts, seq in rows], dtype=np.int64)
+            near, before = _around(days, int(new[:, 0].min()), int(new[:, 0].max()))
+            after = joined_runs(np.concatenate([before, new]), gap)
+            for day in near:
+                del days[day]
+            starts = after[:, 0] // DAY
+            for day in np.unique(starts).tolist():
+                days[day] = after[starts == day].tobytes()
+            old, now = _silences(before), _silences(after)
+            out += [(*key, seq, end, None, False) for seq, (end, _) in old.items() if seq not in now]
+            for seq, (end, back) in now.items():
+                if old.get(seq) != (end, back):
+                    if (end + gap) * 1000 <= watermark:
+                        out.append((*key, seq, end, back, True))
+                    else:
+                        waiting.add(end)
+        due = {end for end in waiting if (end + gap) * 1000 <= watermark}
+        if due:
+            _, runs = _around(days, min(due), max(due))
+            out += [(*key, seq, end, back, True) for seq, (end, back) in _silences(runs).items() if end in due]
+            waiting -= due
+        return out, (days, waiting), (min(waiting) + gap) * 1000 if waiting else None
+
+    return step
+
+
+RECEIPTS = "receipt_seq long, tx_id string, pay_channel string, receipt_ts long, order_id string, pay_seq long, pay_ts long, holds boolean"
+WAITING, UNPAID, PAID = range(3)
+
+
+def receipt_pairs(size: int, bound: int, keep_days: int) -> Step:
+    """Receipts of one transaction and hour, with the pays at most ``bound`` seconds from them; rows are (seq, ts, is_pay, detail).
 
     Pairs are reported as they arise. A receipt without a pay is reported when the watermark has passed its time by
     ``bound``; a pay that comes later still withdraws that report. Rows given twice count once. The state is
     dropped ``keep_days`` after the hour.
     """
 
-    REPORT = "receipt_seq long, tx_id string, pay_channel string, receipt_ts long, order_id string, pay_seq long, pay_ts long, holds boolean"
-    WAITING, UNPAID, PAID = range(3)
-
-    def __init__(self, size: int, bound: int, keep_days: int) -> None:
-        self.size, self.bound, self.keep = size, bound, keep_days * DAY
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pays = handle.getMapState("pays", "seq long", "ts long, order_id string")
-        self.receipts = handle.getMapState("receipts", "seq long", "ts long, pay_channel string, status int")
-
-    def _reports(self, reports: list[tuple]) -> Iterator[pd.DataFrame]:
-        if reports:
-            names = ["receipt_seq", "tx_id", "pay_channel", "receipt_ts", "order_id", "pay_seq", "pay_ts", "holds"]
-            yield pd.DataFrame(reports, columns=names, dtype=object).astype({"receipt_seq": "int64", "receipt_ts": "int64", "pay_seq": "Int64", "pay_ts": "Int64", "holds": "bool"})
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pays = {seq: tuple(pay) for (seq,), pay in self.pays.iterator()}
-        receipts = {seq: tuple(receipt) for (seq,), receipt in self.receipts.iterator()}
+    def step(key, rows, kept, watermark):
+        pays, receipts = kept or ({}, {})
+        dropped = (int(key[1]) + size + keep_days * DAY) * 1000
         new_pays, new_receipts = {}, {}
-        for seq, ts, is_pay, detail in pd.concat(list(rows))[["seq", "ts", "is_pay", "detail"]].itertuples(index=False, name=None):
-            detail = None if pd.isna(detail) else detail
+        for seq, ts, is_pay, detail in rows:
             if is_pay and seq not in pays:
-                new_pays[seq] = (ts, detail)
-                self.pays.updateValue((seq,), (ts, detail))
+                new_pays[seq] = ts, detail
             elif not is_pay and seq not in receipts:
-                new_receipts[seq] = (ts, detail, self.WAITING)
+                new_receipts[seq] = ts, detail, WAITING
         pays |= new_pays
-        reached, out = timerValues.getCurrentWatermarkInMs(), []
-        for seq, (ts, channel, status) in (receipts | new_receipts).items():
-            receipt = (seq, key[0], channel, ts)
+        receipts |= new_receipts
+        out = []
+        for seq, (ts, channel, status) in receipts.items():
+            receipt = seq, key[0], channel, ts
             partners = pays if seq in new_receipts else new_pays
-            pairs = [(*receipt, order, pay, at, True) for pay, (at, order) in partners.items() if abs(at - ts) <= self.bound]
-            now, alone = status, (*receipt, None, None, None)
+            pairs = [(*receipt, order, pay, at, True) for pay, (at, order) in partners.items() if abs(at - ts) <= bound]
+            alone = *receipt, None, None, None
             if pairs:
-                out += [*pairs, *([(*alone, False)] if status == self.UNPAID else [])]
-                now = self.PAID
-            elif status == self.WAITING and (ts + self.bound) * 1000 <= reached:
+                out += [*pairs, *([(*alone, False)] if status == UNPAID else [])]
+                receipts[seq] = ts, channel, PAID
+            elif status == WAITING and (ts + bound) * 1000 <= watermark:
                 out.append((*alone, True))
-                now = self.UNPAID
-            elif seq in new_receipts:
-                self.handle.registerTimer((ts + self.bound) * 1000)
-            if now != status or seq in new_receipts:
-                self.receipts.updateValue((seq,), (ts, channel, now))
-        self.handle.registerTimer((key[1] + self.size + self.keep) * 1000)
-        yield from self._reports(out)
+                receipts[seq] = ts, channel, UNPAID
+        if not rows and dropped <= watermark:
+            return out, None, None
+        return out, (pays, receipts), min([(ts + bound) * 1000 for ts, _, status in receipts.values() if status == WAITING], default=dropped)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        time, out = expiredTimerInfo.getExpiryTimeInMs() // 1000, []
-        for (seq,), (ts, channel, status) in list(self.receipts.iterator()):
-            if status == self.WAITING and ts + self.bound <= time:
-                out.append((seq, key[0], channel, ts, None, None, None, True))
-                self.receipts.updateValue((seq,), (ts, channel, self.UNPAID))
-        if time >= key[1] + self.size + self.keep:
-            self.pays.clear()
-            self.receipts.clear()
-        yield from self._reports(out)
+    return step

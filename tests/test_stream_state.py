@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from eventide.streaming.jobs import _window_spans
+from eventide.streaming.processors import receipt_pairs
 
 ROW = "seq long, k string, ts long, max_ts_before long, end_of_input boolean"
 
@@ -17,3 +18,13 @@ def test_a_row_is_one_span_of_windows(spark, size, slide, delay):
     found = {r.k: (int(r._closes.timestamp()) - size, r._last, r.cnt) for r in spans.collect()}
     start = 7200 - size // 2
     assert found == {"first": (7200 - size + slide, 7200, 1), "late": (start - start % slide + slide, 7200, 1)}
+
+
+def test_a_late_pay_withdraws_the_report_of_an_unpaid_receipt():
+    step = receipt_pairs(3600, 3600, 1)
+    out, kept, timer = step(("tx", 0), [(1, 100, False, "card")], None, 0)
+    assert (out, timer) == ([], 3_700_000)
+    out, kept, _ = step(("tx", 0), [], kept, 3_700_000)
+    assert out == [(1, "tx", "card", 100, None, None, None, True)]
+    out, _, _ = step(("tx", 0), [(2, 200, True, "9")], kept, 3_800_000)
+    assert out == [(1, "tx", "card", 100, "9", 2, 200, True), (1, "tx", "card", 100, None, None, None, False)]
