@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from eventide.streaming.jobs import _window_spans
-from eventide.streaming.processors import receipt_pairs
+from eventide.streaming.processors import receipt_pairs, silence_watch
 
 ROW = "seq long, k string, ts long, max_ts_before long, end_of_input boolean"
 
@@ -28,3 +28,13 @@ def test_a_late_pay_withdraws_the_report_of_an_unpaid_receipt():
     assert out == [(1, "tx", "card", 100, None, None, None, True)]
     out, _, _ = step(("tx", 0), [(2, 200, True, "9")], kept, 3_800_000)
     assert out == [(1, "tx", "card", 100, "9", 2, 200, True), (1, "tx", "card", 100, None, None, None, False)]
+
+
+def test_a_late_reading_withdraws_a_silence():
+    step = silence_watch(5)
+    out, kept, timer = step(("s",), [(10, 1), (30, 2)], None, 0)
+    assert (out, timer) == ([], 15_000)
+    out, kept, _ = step(("s",), [], kept, 15_000)
+    assert out == [("s", 1, 10, 30, True)]
+    out, _, _ = step(("s",), [(14, 3)], kept, 20_000)
+    assert out == [("s", 1, 10, None, False), ("s", 3, 14, 30, True)]
