@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from eventide.streaming.jobs import _window_spans
-from eventide.streaming.processors import receipt_pairs, silence_watch
+from eventide.streaming.processors import DAY, failure_counts, receipt_pairs, silence_watch
 
 ROW = "seq long, k string, ts long, max_ts_before long, end_of_input boolean"
 
@@ -38,3 +38,10 @@ def test_a_late_reading_withdraws_a_silence():
     assert out == [("s", 1, 10, 30, True)]
     out, _, _ = step(("s",), [(14, 3)], kept, 20_000)
     assert out == [("s", 1, 10, None, False), ("s", 3, 14, 30, True)]
+
+
+def test_failures_are_reported_before_they_are_dropped():
+    step = failure_counts(3600, 1)
+    out, kept, timer = step((0, "ip"), [(7,), (7,), (8,)], None, 0)
+    assert (out, timer) == ([], 3_600_000)
+    assert step((0, "ip"), [], kept, 10 * DAY * 1000) == ([(0, "ip", 3, 2)], None, None)
