@@ -196,6 +196,33 @@ def gap_sessions(
     return numbered.drop("_reach_before", "_starts")
 
 
+#: Time is cut into parts of so many gaps. Only sessions at the edge of a part may go on in the next one.
+GAPS_PER_PART = 48
+
+
+def session_aggregate(df: DataFrame, keys: list[str], ts: str, gap: int, aggs: dict[str, Column], bucket: Column | None = None) -> DataFrame:
+    """Aggregate ``df`` per key and session, which ends where the next row is more than ``gap`` later. Rows that repeat a ``seq`` count once.
+
+    Sessions are found in each part of a key's time, and aggregated there unless they reach an edge of the part.
+    Only the rows of those that do are shuffled again, for ``gap_sessions``. Returns the keys and the aggregates.
+    """
+    width = GAPS_PER_PART * gap
+    part = [*keys, "_part"]
+    in_time = Window.partitionBy(*part).orderBy(ts, "seq")
+    so_far, whole_part = in_time.rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy(*part)
+    rows = df.withColumn("_part", floor_to(ts, width)).withColumn("_before", F.lag(F.struct("seq", F.col(ts).alias("ts"))).over(in_time))
+    rows = rows.where(F.col("_before").isNull() | (F.col("_before.seq") != F.col("seq")))
+    starts = F.col("_before").isNull() | (F.col(ts) > F.col("_before.ts") + F.lit(gap))
+    rows = rows.withColumn("_session", F.max(F.when(starts, F.col(ts))).over(so_far))
+    rows = rows.withColumn("_last", F.max(F.struct("_session", F.col(ts).alias("ts"))).over(whole_part))
+    goes_on = (F.col("_session") == F.col("_last._session")) & (F.col("_last.ts") + F.lit(gap) >= F.col("_part") + F.lit(width))
+    at_edge = (F.col("_session") < F.col("_part") + F.lit(gap)) | goes_on
+    named = [expr.alias(name) for name, expr in aggs.items()]
+    inside = rows.where(~at_edge).groupBy(*part, "_session").agg(*named)
+    across = gap_sessions(rows.where(at_edge).select(*df.columns), keys, ts, F.col(ts) + F.lit(gap), bucket).groupBy(*keys, "session_no").agg(*named)
+    return inside.select(*keys, *aggs).unionByName(across.select(*keys, *aggs))
+
+
 def count_windows(
     df: DataFrame, keys: list[str], order: list[str], n: int, bucket: Column | None = None
 ) -> DataFrame:

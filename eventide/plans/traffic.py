@@ -17,7 +17,7 @@ from eventide.functions.time import epoch_seconds, floor_to
 from eventide.operators.prefix import bucket_by, running, running_count
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import (
-    gap_sessions,
+    session_aggregate,
     ranking_tasks,
     sliding_counts,
     tumbling_aggregate,
@@ -219,15 +219,15 @@ def hourly_behavior_report(spark: SparkSession, base_dir: str, size: int = HOUR)
 def user_sessions(spark: SparkSession, base_dir: str, gap: int = 1800) -> DataFrame:
     """Sessions of each user's activity, split where consecutive events are over 30 minutes apart."""
     raw = read_table(spark, base_dir, "user_behavior")
-    events = once_per_seq(raw.select("seq", "user_id", "item_id", "behavior", "ts"))
-    sessions = gap_sessions(events, ["user_id"], "ts", F.col("ts") + F.lit(gap), bucket_by(raw, "ts"))
-    out = sessions.groupBy("user_id", "session_no").agg(
-        F.min("ts").alias("_start"),
-        F.max("ts").alias("_last"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("behavior") == F.lit(PAGE_VIEW)).alias("page_views"),
-        F.count_distinct("item_id").alias("distinct_items"),
-    )
+    aggs = {
+        "_start": F.min("ts"),
+        "_last": F.max("ts"),
+        "events": F.count(F.lit(1)),
+        "page_views": F.count_if(F.col("behavior") == F.lit(PAGE_VIEW)),
+        "distinct_items": F.count_distinct("item_id"),
+    }
+    events = raw.select("seq", "user_id", "item_id", "behavior", "ts")
+    out = session_aggregate(events, ["user_id"], "ts", gap, aggs, bucket_by(raw, "ts"))
     return out.select(
         "user_id",
         epoch_seconds("_start").alias("session_start"),
