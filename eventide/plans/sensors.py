@@ -30,12 +30,15 @@ from eventide.operators.prefix import (
 from eventide.operators.windows import (
     count_windows,
     gap_sessions,
+    session_aggregate,
     sliding_aggregate,
     tumbling_aggregate,
 )
 from eventide.sources.tables import once_per_seq, read_table
 
 MICROS = 1_000_000
+#: Levels of a sensor whose histories one task puts together.
+RANKS_PER_BLOCK = 100_000
 
 
 def readings_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,11 +102,9 @@ def sensor_ingest_time_sliding(spark: SparkSession, base_dir: str, size: int = 5
 
 def sensor_sessions(spark: SparkSession, base_dir: str, gap: int = 3) -> DataFrame:
     """Bursts of readings per sensor: consecutive readings at most ``gap`` seconds apart."""
-    r = readings_of(spark, base_dir)
-    s = gap_sessions(r, ["sensor_id"], "ts", F.col("ts") + F.lit(gap), _buckets(spark, base_dir, "ts"))
-    out = s.groupBy("sensor_id", "session_no").agg(
-        F.min("ts").alias("_start"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("cnt"), F.sum("vc").alias("vc_sum")
-    )
+    aggs = {"_start": F.min("ts"), "_last": F.max("ts"), "cnt": F.count(F.lit(1)), "vc_sum": F.sum("vc")}
+    readings = read_table(spark, base_dir, "sensor_readings").select("seq", "sensor_id", "ts", "vc")
+    out = session_aggregate(readings, ["sensor_id"], "ts", gap, aggs, _buckets(spark, base_dir, "ts"))
     return out.select(
         "sensor_id",
         epoch_seconds("_start").alias("session_start"),
@@ -204,27 +205,18 @@ def level_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyed_state_history(spark: SparkSession, base_dir: str, history: int = 5) -> DataFrame:
     """Per reading: the previous level, the last ``history`` levels and how often this level was seen.
 
-    The history is built without growing arrays: each reading with a level gets
-    its rank among the sensor's levels, is copied to the next ``history`` ranks,
-    and is joined to the readings holding those ranks.
+    Each reading is ranked by the levels so far. The history is a window over the last ``history`` ranks, cut into
+    blocks of ranks. The last levels of a block are copied to the next one, so that no task needs a whole sensor.
     """
-    r = readings_of(spark, base_dir)
+    r = readings_of(spark, base_dir).select("seq", "sensor_id", "vc")
     b = _buckets(spark, base_dir, "seq")
     s = _arrival_scan(r, {"_prev": running_last(F.struct("vc"), inclusive=False), "_rank": running_count("vc")}, b)
     s = running(s, ["sensor_id", "vc"], ["seq"], {"_same": running_count()}, b)
-    levels = s.filter(F.col("vc").isNotNull()).select(
-        F.col("sensor_id").alias("_sid"),
-        F.col("_rank").alias("_src_rank"),
-        F.col("vc").alias("_hvc"),
-        F.explode(F.sequence(F.col("_rank"), F.col("_rank") + F.lit(history - 1))).alias("_target"),
-    )
-    joined = s.join(levels, (F.col("sensor_id") == F.col("_sid")) & (F.col("_rank") == F.col("_target")), "left")
-    recent = F.transform(
-        F.array_sort(F.collect_list(F.when(F.col("_hvc").isNotNull(), F.struct("_src_rank", "_hvc")))),
-        lambda e: e.getField("_hvc"),
-    )
-    grouped = joined.groupBy("seq", "sensor_id", "vc", "_prev", "_same").agg(recent.alias("recent"))
-    return grouped.select(
+    block, next_block = (F.floor((F.col("_rank") + F.lit(n)) / F.lit(RANKS_PER_BLOCK)) for n in (0, history - 1))
+    blocks = F.when(F.col("vc").isNotNull() & (next_block > block), F.array(block, next_block)).otherwise(F.array(block))
+    dealt = s.select("*", block.alias("_own"), F.explode(blocks).alias("_block"))
+    latest = Window.partitionBy("sensor_id", "_block").orderBy("_rank").rangeBetween(1 - history, 0)
+    return dealt.withColumn("recent", F.collect_list("vc").over(latest)).where("_block = _own").select(
         "seq",
         "sensor_id",
         F.col("_prev.vc").alias("prev_vc"),
