@@ -6,6 +6,7 @@ import pytest
 
 from eventide.streaming.jobs import _window_spans
 from eventide.streaming.processors import DAY, failure_counts, receipt_pairs, silence_watch
+from eventide.streaming.runner import STATE_PER_CORE, run_available
 
 ROW = "seq long, k string, ts long, max_ts_before long, end_of_input boolean"
 
@@ -45,3 +46,24 @@ def test_failures_are_reported_before_they_are_dropped():
     out, kept, timer = step((0, "ip"), [(7,), (7,), (8,)], None, 0)
     assert (out, timer) == ([], 3_600_000)
     assert step((0, "ip"), [], kept, 10 * DAY * 1000) == ([(0, "ip", 3, 2)], None, None)
+
+
+def test_state_has_no_more_partitions_than_cores_keep_busy(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    most = STATE_PER_CORE * spark.sparkContext.defaultParallelism
+    spark.range(100).write.parquet(f"{tmp_path}/in")
+    seen = []
+
+    def keep(batch, batch_id):
+        seen.append(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        batch.write.format("noop").mode("overwrite").save()
+
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 5))
+    try:
+        counts = spark.readStream.schema("id long").parquet(f"{tmp_path}/in").groupBy("id").count()
+        writer = counts.writeStream.outputMode("update").foreachBatch(keep)
+        run_available(writer, f"{tmp_path}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert set(seen) == {str(most)}
