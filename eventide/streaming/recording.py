@@ -29,11 +29,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.lateness import with_max_before
 from eventide.operators.prefix import fixed_buckets
 from eventide.session import local_path
 
@@ -42,7 +41,7 @@ END_OF_TIME = 253402300799
 # Empty micro-batches after the end-of-input row: enough for three chained stateful stages.
 TRAILING_EMPTY_CHUNKS = 3
 # Rows per recorded file; a chunk of a bigger table is split into more files.
-ROWS_PER_FILE = 4_000_000
+ROWS_PER_FILE = 1_000_000
 END = "end_of_input"
 MAX_BEFORE = "max_ts_before"
 
@@ -81,25 +80,34 @@ def record(
     stop = chunks if upto_chunk is None else upto_chunk
     files = {name: max(1, -(-b[2] // (chunks * ROWS_PER_FILE))) for name, b in bounds.items()}
     for name, df in tables.items():
-        if stamped and "ts" in df.columns:
-            once = df.select("seq", "ts").dropDuplicates(["seq"])
-            stamped = with_max_before(once, "ts", "seq", MAX_BEFORE, fixed_buckets("seq", width, lo)).select("seq", MAX_BEFORE)
-            with_stamp = df.join(stamped, "seq", "left")
-        else:
-            with_stamp = df.withColumn(MAX_BEFORE, F.lit(None).cast("long"))
-        rows = (
-            with_stamp
-            .withColumn("_chunk", fixed_buckets("seq", width, lo))
-            .filter(F.col("_chunk") < stop)
-            .withColumn(END, F.lit(False))
-        )
-        _write_chunks(rows, local_path(f"{folder}/{name}"), stop, files[name])
+        base = local_path(f"{folder}/{name}")
+        in_chunk = F.pmod(F.col("seq") - F.lit(lo), F.lit(width))
+        placed = df.withColumn("_chunk", fixed_buckets("seq", width, lo)).withColumn("_part", (in_chunk / F.lit(-(-width // files[name]))).cast("int"))
+        written = next((chunk for chunk in range(stop) if not os.path.exists(_chunk_file(base, chunk, 0))), stop)
+        if written < stop:
+            due = F.col("_chunk").between(written, stop - 1)
+            rows = _stamped(placed, due) if stamped and "ts" in df.columns else placed.where(due).withColumn(MAX_BEFORE, F.lit(None).cast("long"))
+            _write_chunks(rows.withColumn(END, F.lit(False)), base, range(written, stop), files[name])
         if stop >= chunks:
             end_ts = END_OF_TIME * 1000 if name in ts_millis else END_OF_TIME
-            _write_end(spark, df, local_path(f"{folder}/{name}"), chunks, hi + 1, end_ts, files[name])
+            _write_end(spark, df, base, chunks, hi + 1, end_ts, files[name])
     return Recording(folder, chunks, files)
 
 
+def _stamped(placed: DataFrame, due: Column) -> DataFrame:
+    """The rows that are ``due``, with the largest ``ts`` among rows of a smaller ``seq``.
+
+    Each part of a chunk is a range of ``seq``. It is scanned where it is written, and gets the largest time of all
+    earlier parts from a small table, so rows are shuffled once. Repeated deliveries of a ``seq`` get the same value.
+    """
+    place = ["_chunk", "_part"]
+    earlier = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(*place).agg(F.max("ts").alias("_latest")).select(*place, F.max("_latest").over(earlier).alias("_carry"))
+    smaller = Window.partitionBy(*place).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    scanned = placed.where(due).repartition(*place).withColumn(MAX_BEFORE, F.max("ts").over(smaller))
+    return scanned.join(F.broadcast(parts), place).withColumn(MAX_BEFORE, F.greatest(MAX_BEFORE, "_carry")).drop("_carry")
+
+
 def _chunk_file(base: str, chunk: int, part: int) -> str:
     return os.path.join(base, f"chunk-{chunk:06d}-{part:05d}.parquet")
 
@@ -108,28 +116,18 @@ def _place(path: str, chunk: int) -> None:
     os.utime(path, (chunk + 1, chunk + 1))
 
 
-def _write_chunks(rows: DataFrame, base: str, stop: int, files_per_chunk: int) -> None:
+def _write_chunks(rows: DataFrame, base: str, chunks: range, files_per_chunk: int) -> None:
     """``files_per_chunk`` Parquet files per chunk, written by Spark and renamed into place.
 
-    Rows of a chunk are spread over ``files_per_chunk`` parts by a hash of
-    ``seq``, so every task writes a bounded share of one chunk. A chunk with
-    fewer files (a part with no rows) is padded with empty files, so that each
-    micro-batch, taking ``files_per_chunk`` files, takes exactly one chunk.
+    Each ``_part`` of a chunk is written by one task, so every task writes a
+    bounded share of one chunk. A chunk with fewer files (a part with no rows)
+    is padded with empty files, so that each micro-batch, taking
+    ``files_per_chunk`` files, takes exactly one chunk.
     """
     staging = os.path.join(base, "_staging")
-    part = F.pmod(F.xxhash64("seq"), F.lit(files_per_chunk))
-    (
-        rows.withColumn("_part", part)
-        .repartition("_chunk", "_part")
-        .drop("_part")
-        .write.mode("overwrite")
-        .partitionBy("_chunk")
-        .parquet(staging)
-    )
-    schema = _schema_from(staging)
-    for chunk in range(stop):
-        if os.path.exists(_chunk_file(base, chunk, 0)):
-            continue
+    rows.repartition("_chunk", "_part").drop("_part").write.mode("overwrite").partitionBy("_chunk").parquet(staging)
+    schema = pq.read_schema(_chunk_file(base, 0, 0)) if chunks.start else _schema_from(staging)
+    for chunk in chunks:
         part_dir = os.path.join(staging, f"_chunk={chunk}")
         written = sorted(f for f in os.listdir(part_dir) if f.endswith(".parquet")) if os.path.isdir(part_dir) else []
         if len(written) > files_per_chunk:
