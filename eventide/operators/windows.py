@@ -144,6 +144,38 @@ def counts_of_spans(
     return held.select(*keys, "_stretch", F.explode(F.sequence("_at", F.col("_next") - step, step)).alias("_w"), "cnt")
 
 
+#: So many of the keys with most events give a lower bound for the counts that are ranked.
+WELL_KNOWN = 100
+
+
+def leading_spans(spans: DataFrame, keys: list[str], size: int, slide: int, n: int) -> DataFrame:
+    """The spans of keys that can be among the ``n`` highest of some window, ties included; see ``counts_of_spans``.
+
+    Most keys never come near a ranking, and need no count for each window. Time is cut into stretches. The counts of
+    well-known keys tell how high the ``n``-th count of each window is at least. A key with fewer events than that in a whole
+    stretch is left out of it. Where a window has fewer than ``n`` well-known keys, all keys stay.
+    """
+    step, stretch = F.lit(slide).cast("long"), math.ceil(size / slide) * slide
+    touched = F.sequence(floor_to("_first", stretch), floor_to("_last", stretch), F.lit(stretch).cast("long"))
+    cut = spans.where("_first <= _last").select(*keys, "_first", "_last", "cnt", F.explode(touched).alias("_part"))
+    ends = F.least("_last", F.col("_part") + F.lit(stretch) - step)
+    cut = cut.select(*keys, F.greatest("_first", "_part").alias("_first"), ends.alias("_last"), "cnt", "_part")
+    same_key = lambda other: [F.col(k).eqNullSafe(F.col(f"{other}{i}")) for i, k in enumerate(keys)]
+    named = lambda other: [F.col(k).alias(f"{other}{i}") for i, k in enumerate(keys)]
+
+    known = spans.groupBy(*keys).agg(F.sum("cnt").alias("_all")).orderBy(F.desc("_all")).limit(WELL_KNOWN).select(*named("_known"))
+    counts = counts_of_spans(cut.join(F.broadcast(known), same_key("_known"), "left_semi"), keys, size, slide)
+    by_count = Window.partitionBy("_stretch", "_w").orderBy(F.desc("cnt"), *keys)
+    nth = counts.withColumn("_rank", F.row_number().over(by_count)).where(F.col("_rank") == n)
+    least = nth.groupBy(F.col("_stretch").alias("_part")).agg(F.min("cnt").alias("_least"), F.count(F.lit(1)).alias("_windows"))
+
+    in_part = cut.groupBy("_part", *keys).agg(F.sum("cnt").alias("_most"))
+    bounds = F.when(F.col("_windows") == F.lit(stretch // slide), F.col("_least"))
+    leading = in_part.join(F.broadcast(least), "_part", "left").where(F.col("_most") >= F.coalesce(bounds, F.lit(0)))
+    leading = leading.select(F.col("_part").alias("_in"), *named("_leading"))
+    return cut.join(leading, [F.col("_part") == F.col("_in"), *same_key("_leading")], "left_semi").select(*spans.columns)
+
+
 def sliding_counts(
     df: DataFrame, keys: list[str], ts: str, size: int, slide: int, within: list[str] | None = None, tasks: int | None = None
 ) -> DataFrame:

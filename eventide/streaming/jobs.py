@@ -5,7 +5,8 @@ streaming query over it to the end of input, and returns the final result as
 the query's sink holds it. The jobs use Spark's stateful operators: windowed
 aggregations with watermarks in append mode, de-duplication with a watermark,
 stream-stream joins, and ``applyInPandasWithState`` where per-key order or
-timers are needed.
+timers are needed. Rankings of sliding windows carry the counts of open windows
+from batch to batch in files instead, as a row in the state for every event took longer than ranking them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from eventide.functions.text import space_tokens
 from eventide.functions.time import ceil_to, epoch_seconds, floor_to
 from eventide.operators.ranking import top_n
-from eventide.operators.windows import counts_of_spans, ranking_tasks, window_bounds
+from eventide.operators.windows import counts_of_spans, leading_spans, ranking_tasks, window_bounds
 from eventide.session import work_dir
 from eventide.sources.access_log import parse_access_lines
 from eventide.sources.tables import ACCESS_LOG, SCHEMAS, read_table
@@ -126,64 +127,67 @@ def _open_windows(events: DataFrame, size: int, slide: int, delay: int) -> DataF
 
 
 def _window_spans(
-    stream: DataFrame, keys: list[str], size: int, slide: int, delay: int, keep: Column | None = None, copies: bool = True
+    rows: DataFrame, keys: list[str], size: int, slide: int, delay: int, keep: Column | None = None, copies: bool = True
 ) -> DataFrame:
-    """Counts per key and span of sliding windows, each sent when its first window closes.
+    """Counts per key and span of sliding windows, from the rows of a micro-batch.
 
-    A row counts in the windows still open when it arrives, from the first of these to the last one that holds its
-    time. Its event time is the end of the first, which lies ahead of the watermark however late the row is. So
-    the state has one entry for a span, not one for each of its windows. ``copies``: deliveries that repeat a ``seq``
-    count once. At the end of input an empty span tells that all windows are closed.
+    A row counts in the windows still open when it arrives, from the first of these (which ends at ``_closes``) to the
+    last one that holds its time. So it is one entry, not one for each of its windows. ``copies``: deliveries that
+    repeat a ``seq`` count once. A recording has them in one micro-batch, and they share their span, so rows are shuffled once.
     """
-    if keep is not None:
-        stream = stream.filter(F.col(END) | keep)
+    rows = rows.filter(~F.col(END) if keep is None else ~F.col(END) & keep)
     still_open = ceil_to(F.col(MAX_BEFORE) - F.lit(delay + size - 1), slide)
     first = F.greatest(ceil_to(F.col("ts") - F.lit(size - 1), slide), still_open)  # a row that comes first meets no watermark
-    behind = slide + delay
-    closes = F.when(F.col(END), F.array(F.col("ts"), F.col("ts") - F.lit(2 * behind))).otherwise(F.array(first + F.lit(size)))
-    last = F.when(~F.col(END), floor_to("ts", slide))
-    spans = stream.select("seq", "ts", END, *keys, last.alias("_last"), F.explode(closes).alias("_closes"))
-    spans = spans.filter(F.col(END) | (F.col("_closes") <= F.col("_last") + F.lit(size)))
-    moves_only = F.col(END) & (F.col("_closes") == F.col("ts"))
-    spans = spans.select("seq", *keys, "_last", moves_only.alias("_moves_only"), epoch_seconds("_closes").alias("_closes"))
-    spans = spans.withWatermark("_closes", f"{behind} seconds").filter(~(F.col("_moves_only") & F.col("_closes").isNotNull()))
+    span = ["_closes", "_last", *keys]
+    spans = rows.select("seq", *keys, floor_to("ts", slide).alias("_last"), (first + F.lit(size)).alias("_closes"))
+    spans = spans.filter(F.col("_closes") <= F.col("_last") + F.lit(size)).withColumn("_closes", epoch_seconds("_closes"))
     if copies:
-        spans = spans.dropDuplicates(["seq", "_closes"])
-    return spans.groupBy("_closes", "_last", *keys).agg(F.count(F.lit(1)).alias("cnt"))
+        spans = spans.repartition(*span).dropDuplicates(["seq", *span])
+    return spans.groupBy(*span).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _ranking_writer(folder: str, keys: list[str], size: int, slide: int, n: int | None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that ranks the keys of each window once it has closed, from the ``_window_spans``.
+def _ranking_writer(
+    folder: str, keys: list[str], size: int, slide: int, delay: int, n: int | None, keep: Column | None = None, copies: bool = True
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that ranks the keys of each window once it has closed.
 
-    Spans that reach into windows still open are carried to the next batch. A batch that is run again replaces what it wrote.
+    A window is closed when the watermark that some row met has reached its end, since no later row counts in it, or at
+    the end of input. Spans that reach into windows still open are carried to the next batch, and are all that is kept
+    of earlier ones. A batch that is run again replaces what it wrote.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spans = batch.select(*keys, (F.unix_seconds("_closes") - F.lit(size)).alias("_first"), "_last", "cnt").persist()
+        latest = batch.agg(F.max(F.when(F.col(END), F.col("ts")).otherwise(F.col(MAX_BEFORE)))).first()[0]
+        closed = F.lit(None if latest is None else (latest - delay - size) // slide * slide).cast("long")  # the last start of a closed window
+        spans = _window_spans(batch, keys, size, slide, delay, keep, copies)
+        known = spans.select(*keys, (F.unix_seconds("_closes") - F.lit(size)).alias("_first"), "_last", "cnt")
+        if batch_id:
+            known = known.unionByName(spark.read.schema(known.schema).parquet(f"{folder}/open/{BATCH}={batch_id - 1}"))
+        known = known.persist()
         try:
-            closed = F.lit(spans.agg(F.max("_first")).first()[0]).cast("long")  # the last start whose window has closed
-            known = spans.where("_last IS NOT NULL")
-            if batch_id:
-                known = known.unionByName(spark.read.schema(spans.schema).parquet(f"{folder}/open/{BATCH}={batch_id - 1}"))
             due = known.where(F.col("_first") <= closed).withColumn("_last", F.least("_last", closed))
-            counts = counts_of_spans(due, keys, size, slide, [] if n is None else None, ranking_tasks(due.count(), size, slide))
+            tasks = ranking_tasks(due.count(), size, slide)
+            if n is not None and tasks > 1:
+                due = leading_spans(due, keys, size, slide, n)
+            counts = counts_of_spans(due, keys, size, slide, [], tasks)
             ranked = top_n(counts, ["_stretch", "_w"] if n is None else ["_w"], [F.col("cnt").desc(), *[F.col(k) for k in keys]], n)
             ranked = ranked.select(*window_bounds(F.col("_w"), size), "rank", *keys, "cnt")
             ranked.write.mode("overwrite").parquet(f"{folder}/ranked/{BATCH}={batch_id}")
             later = known.withColumn("_first", F.greatest("_first", closed + F.lit(slide))).where("_first <= _last")
             later.write.mode("overwrite").parquet(f"{folder}/open/{BATCH}={batch_id}")
         finally:
-            spans.unpersist()
+            known.unpersist()
 
     return write
 
 
 def _ranked_windows(
-    spark: SparkSession, run: StreamRun, spans: DataFrame, keys: list[str], size: int, slide: int, n: int | None
+    spark: SparkSession, run: StreamRun, stream: DataFrame, keys: list[str], size: int, slide: int, delay: int, n: int | None,
+    keep: Column | None = None, copies: bool = True,
 ) -> DataFrame:
     """Each window's keys, ranked by count when the window closes; all windows of the run so far."""
-    writer = spans.writeStream.outputMode("append").foreachBatch(_ranking_writer(run.output, keys, size, slide, n))
+    writer = stream.writeStream.foreachBatch(_ranking_writer(run.output, keys, size, slide, delay, n, keep, copies))
     run_available(writer, run.checkpoint)
     return read_output(spark, run.output, "ranked").select("window_start", "window_end", "rank", *keys, "cnt")
 
@@ -194,8 +198,7 @@ def _top_keys_stream(
 ) -> DataFrame:
     run = run or StreamRun(spark, job)
     rec = run.record(base_dir, [table])
-    spans = _window_spans(run.replay(rec, table), keys, size, slide, delay, keep)
-    return _ranked_windows(spark, run, spans, keys, size, slide, n)
+    return _ranked_windows(spark, run, run.replay(rec, table), keys, size, slide, delay, n, keep)
 
 
 def hot_items_stream(spark: SparkSession, base_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -233,8 +236,7 @@ def hot_urls_stream(spark: SparkSession, base_dir: str, run: StreamRun | None =
     run_available(quarantine, f"{run.checkpoint}/quarantine")
 
     urls = stream.filter(F.col("ts").isNotNull()).withColumn("url", F.split(F.col("line"), " ", -1).getItem(6))
-    spans = _window_spans(urls, ["url"], 600, 5, 60, copies=False)
-    return _ranked_windows(spark, StreamRun(spark, "hot_urls_stream", run.base + "/ranking"), spans, ["url"], 600, 5, None)
+    return _ranked_windows(spark, StreamRun(spark, "hot_urls_stream", run.base + "/ranking"), urls, ["url"], 600, 5, 60, None, copies=False)
 
 
 def windowed_visitors_stream(spark: SparkSession, base_dir: str, run: StreamRun | None = None) -> DataFrame:
