@@ -168,7 +168,7 @@ def _ranking_writer(
         try:
             due = known.where(F.col("_first") <= closed).withColumn("_last", F.least("_last", closed))
             tasks = ranking_tasks(due.count(), size, slide)
-            if n is not None and tasks > 1:
+            if n is not None and tasks > spark.sparkContext.defaultParallelism:  # with fewer, ranking all keys is quicker
                 due = leading_spans(due, keys, size, slide, n)
             counts = counts_of_spans(due, keys, size, slide, [], tasks)
             ranked = top_n(counts, ["_stretch", "_w"] if n is None else ["_w"], [F.col("cnt").desc(), *[F.col(k) for k in keys]], n)
